@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import checkpoints as ck
 from graphloom.operators import graph as gr
+from graphloom.functions import arrays
+from graphloom.functions.hashing import uniform
 from graphloom.operators import ingest, metrics, runs
+from graphloom.operators import steplog as sl
 from graphloom.plans import attention as att
 from graphloom.plans.model import GatShape, ParamSet, init_params as _init_params
-from graphloom.session import table_path, write_table
+from graphloom.session import materialize, table_path, write_table
 from graphloom.sources.tables import Tables
 
 N_FEATURES = 24          # feature columns of the node table
@@ -114,10 +117,12 @@ def preview_nodes(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node count, edge count, feature width and class count of the prepared graph."""
     g = _graph(spark, data_dir)
-    nodes = g.nodes.agg(F.count(F.lit(1)).alias("n_nodes"), F.max(F.size("features")).cast("int").alias("in_feats"),
-                        (F.max("label") + 1).cast("int").alias("n_classes"))
-    edges = g.edges.agg(F.count(F.lit(1)).alias("n_edges"))
-    return nodes.join(edges, how="cross").select("n_nodes", "n_edges", "in_feats", "n_classes")
+    rows = g.nodes.select(F.lit(1).alias("is_node"), F.size("features").alias("width"), "label",
+                          F.lit(0).alias("is_edge"))
+    rows = rows.unionByName(g.edges.select(F.lit(0).alias("is_node"), F.lit(None).cast("int").alias("width"),
+                                           F.lit(None).cast("int").alias("label"), F.lit(1).alias("is_edge")))
+    return rows.agg(F.sum("is_node").cast("long").alias("n_nodes"), F.sum("is_edge").cast("long").alias("n_edges"),
+                    F.max("width").cast("int").alias("in_feats"), (F.max("label") + 1).cast("int").alias("n_classes"))
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +177,414 @@ def nll_loss(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> Da
     settings, params, _ = load_checkpoint(t, run_id)
     g = _graph(spark, data_dir)
     return metrics.split_nll(att.infer_full(g, params, settings["negative_slope"]), g.nodes)
+
+
+# ---------------------------------------------------------------- one attention layer, stage by stage
+
+def _layer_inputs(spark, data_dir, run_id):
+    t = Tables(spark, data_dir)
+    settings, params, _ = load_checkpoint(t, run_id)
+    g = _graph(spark, data_dir)
+    hidden = g.nodes.select("node_id", F.col("features").alias("h"))
+    return settings, params, g, hidden
+
+
+def _first_layer(spark, data_dir, run_id):
+    settings, params, g, hidden = _layer_inputs(spark, data_dir, run_id)
+    k, width = params.shape.n_heads, params.shape.width(0)
+    proj = att.project_nodes(hidden, params.layer(0), k, width)
+    return settings, params, g, materialize(proj, "proj-0"), k, width
+
+
+def project_heads(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Per (node, head) source, destination and residual projections of the first layer."""
+    _, _, _, proj, k, width = _first_layer(spark, data_dir, run_id)
+    return att.per_head(proj, ["node_id"], ["zs", "zd", "res"], k, width)
+
+
+def edge_scores(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Leaky attention logit of every edge and head of the first layer."""
+    settings, _, g, proj, _, _ = _first_layer(spark, data_dir, run_id)
+    logits = att.edge_logits(g, proj, settings["negative_slope"])
+    return logits.select("src", "dst", "dup", F.posexplode("e").alias("head", "score")).select(
+        "src", "dst", "dup", F.col("head").cast("int"), "score")
+
+
+def edge_softmax(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Attention of every edge and head: softmax over each destination's incoming edges."""
+    settings, _, g, proj, k, _ = _first_layer(spark, data_dir, run_id)
+    w = att.softmax_weights(g, att.edge_logits(g, proj, settings["negative_slope"]), k)
+    alpha = att.edge_attention(g, w, k)
+    return alpha.select("src", "dst", "dup", F.posexplode("alpha").alias("head", "attention")).select(
+        "src", "dst", "dup", F.col("head").cast("int"), "attention")
+
+
+def _first_layer_messages(spark, data_dir, run_id):
+    settings, params, g, proj, k, width = _first_layer(spark, data_dir, run_id)
+    w = att.softmax_weights(g, att.edge_logits(g, proj, settings["negative_slope"]), k)
+    return att.aggregate_messages(g, w, proj, k, width), proj, k, width
+
+
+def aggregate_messages(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Attention-weighted sum of source vectors per (node, head) of the first layer."""
+    msg, _, k, width = _first_layer_messages(spark, data_dir, run_id)
+    return att.per_head(msg, ["node_id"], ["msg"], k, width)
+
+
+def residual_activation(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """ELU(message + residual) per (node, head) of the first layer."""
+    msg, proj, k, width = _first_layer_messages(spark, data_dir, run_id)
+    out = msg.join(proj.select("node_id", "res"), "node_id").select(
+        "node_id", arrays.elu(arrays.add(F.col("msg"), F.col("res"))).alias("out"))
+    return att.per_head(out, ["node_id"], ["out"], k, width)
+
+
+def gat_layer(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """The first attention layer applied to all nodes, heads concatenated."""
+    settings, params, g, hidden = _layer_inputs(spark, data_dir, run_id)
+    out = att.layer_output(g, hidden, params, 0, settings["negative_slope"])
+    return out.select("node_id", F.col("h").alias("hidden"))
+
+
+def mean_heads(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Class logits of every node: the output layer's heads averaged."""
+    settings, params, g, hidden = _layer_inputs(spark, data_dir, run_id)
+    slope = settings["negative_slope"]
+    h = hidden
+    for layer in range(params.shape.n_layers - 1):
+        h = materialize(att.layer_output(g, h, params, layer, slope), f"hidden-{layer}")
+    return att.layer_output(g, h, params, params.shape.n_layers - 1, slope)
+
+
+def log_softmax(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Log-probabilities from each node's class logits."""
+    return mean_heads(spark, data_dir, run_id).select(
+        "node_id", arrays.log_softmax(F.col("logits")).alias("log_probs"))
+
+
+def init_params(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Seeded initial weights of a run's model; width and classes come from the node table."""
+    t = Tables(spark, data_dir)
+    settings = runs.run_settings(t.run_config(), run_id)
+    prof = _nodes(t).agg(F.max(F.size("features")).alias("w"), (F.max("label") + 1).alias("c")).first()
+    shape = GatShape(prof["w"], settings["n_hidden"], settings["n_heads"], settings["n_layers"], prof["c"])
+    return _init_params(spark, shape, settings["seed"])
+
+
+def apply_dropout(spark: SparkSession, data_dir: str, p: float = 0.5, seed: int = 42, epoch: int = 0) -> DataFrame:
+    """Training dropout on node features: each value zeroed with probability p, else scaled by 1/(1-p)."""
+    nodes = _nodes(Tables(spark, data_dir))
+    keep = 1.0 / (1.0 - p)
+    dropped = F.transform("features", lambda x, j: F.when(
+        uniform("feat", seed, epoch, F.col("node_id"), j) >= F.lit(p), x * F.lit(keep)).otherwise(F.lit(0.0)))
+    return nodes.select("node_id", dropped.alias("features"))
+
+
+# ---------------------------------------------------------------- run settings and checkpoints
+
+IN_FEATS = 24            # input width the saved models expect
+N_CLASSES = 12           # classes the saved models predict
+
+
+def validate_run_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's validity, first failing rule and parsed per-layer fan-outs."""
+    return runs.validate_run_config(Tables(spark, data_dir).run_config())
+
+
+def latest_complete_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the newest checkpoint holding every tensor its settings imply."""
+    t = Tables(spark, data_dir)
+    return ck.latest_complete_checkpoint(t.model_ckpt(), t.run_config())
+
+
+def checkpoint_shape_check(spark: SparkSession, data_dir: str, in_feats: int = IN_FEATS,
+                           n_classes: int = N_CLASSES) -> DataFrame:
+    """Per saved checkpoint: missing and misshapen tensors against the run's model shape."""
+    t = Tables(spark, data_dir)
+    return ck.checkpoint_shape_check(t.model_ckpt(), t.run_config(), in_feats, n_classes)
+
+
+def checkpoint_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's latest complete checkpoint, one row per parameter entry with its moments."""
+    t = Tables(spark, data_dir)
+    return ck.explode_tensors(ck.latest_tensors(t.model_ckpt(), t.run_config()))
+
+
+def average_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed-weighted mean of the workers' gradients per optimizer step and tensor."""
+    return ck.average_gradients(Tables(spark, data_dir).worker_grads())
+
+
+def adam_step(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """One Adam update of a run's latest complete checkpoint with the next step's combined gradient."""
+    t = Tables(spark, data_dir)
+    settings = runs.run_settings(t.run_config(), run_id)
+    latest = ck.latest_complete_checkpoint(t.model_ckpt(), t.run_config()).where(F.col("run_id") == run_id).first()
+    if latest is None:
+        raise ValueError(f"run {run_id} has no complete checkpoint")
+    step = latest["ckpt_step"] + 1
+    state = ck.latest_tensors(t.model_ckpt(), t.run_config()).where(F.col("run_id") == run_id)
+    grads = ck.average_gradients(t.worker_grads().where((F.col("run_id") == run_id) & (F.col("step") == step)))
+    return ck.adam_update(state, grads, step, settings["lr"])
+
+
+def replay_worker_updates(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Restart a run from its last complete checkpoint by replaying every logged worker gradient.
+
+    Each step's state is written before the next step reads it; the final
+    state is saved as a complete checkpoint.
+    """
+    t = Tables(spark, data_dir)
+    settings = runs.run_settings(t.run_config(), run_id)
+    latest = ck.latest_complete_checkpoint(t.model_ckpt(), t.run_config()).where(F.col("run_id") == run_id).first()
+    if latest is None:
+        raise ValueError(f"run {run_id} has no complete checkpoint")
+    s = latest["ckpt_step"]
+    grads_all = ck.average_gradients(t.worker_grads().where((F.col("run_id") == run_id) & (F.col("step") > s)))
+    grads_all = materialize(grads_all, "replay-grads")
+    steps = sorted(r[0] for r in grads_all.select("step").distinct().collect())
+    if steps != list(range(s + 1, s + 1 + len(steps))):
+        raise ValueError(f"gradient steps of run {run_id} after {s} are not consecutive: {steps}")
+    state = ck.latest_tensors(t.model_ckpt(), t.run_config()).where(F.col("run_id") == run_id).select(
+        "run_id", "layer", "name", "n_rows", "n_cols", "value", "adam_m", "adam_v")
+    out = state.withColumn("step", F.lit(s).cast("long"))
+    for step in steps:
+        out = materialize(ck.adam_update(state, grads_all.where(F.col("step") == step), step, settings["lr"]),
+                          f"replay-{step}")
+        state = out
+    cols = ["run_id", "step", "layer", "name", "n_rows", "n_cols", "value", "adam_m", "adam_v"]
+    final = out.select(*cols)
+    ckpt = final.select("run_id", F.col("step").alias("ckpt_step"), "layer", "name", "n_rows", "n_cols",
+                        "value", "adam_m", "adam_v", F.current_timestamp().alias("saved_at"))
+    last = steps[-1] if steps else s
+    write_table(ckpt, table_path(spark, f"checkpoints/run_id={run_id}/ckpt_step={last}"))
+    return final
+
+
+# ---------------------------------------------------------------- training step reports
+
+def step_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per (run, worker, epoch, step): the latest report wins; written as the step table."""
+    steps = sl.upsert_steps(Tables(spark, data_dir).step_log())
+    return write_table(steps, table_path(spark, "steps"))
+
+
+def _steps(spark, data_dir):
+    return sl.upsert_steps(Tables(spark, data_dir).step_log())
+
+
+def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 20th step of each epoch with loss, batch accuracy and running throughput."""
+    return sl.training_log(_steps(spark, data_dir))
+
+
+def epoch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training accuracy per run and epoch."""
+    return sl.epoch_accuracy(_steps(spark, data_dir))
+
+
+def epoch_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed-weighted mean training loss per run and epoch."""
+    return sl.epoch_loss_curve(_steps(spark, data_dir))
+
+
+def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeds per second per run, with and without sampling time, after warm-up."""
+    return sl.throughput_summary(_steps(spark, data_dir))
+
+
+def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sample-weighted value per run and metric from the workers' partial reports."""
+    return sl.merge_metrics(Tables(spark, data_dir).eval_reports())
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per configured run: validity, progress, final loss, held-out accuracy and restart point."""
+    t = Tables(spark, data_dir)
+    valid = runs.validate_run_config(t.run_config()).select("run_id", "valid")
+    steps = _steps(spark, data_dir)
+    prog = steps.groupBy("run_id").agg(F.countDistinct("worker_id").alias("n_workers"),
+                                       F.max("epoch").alias("last_epoch"))
+    curve = sl.epoch_loss_curve(steps).select("run_id", F.col("epoch").alias("last_epoch"),
+                                              F.col("loss").alias("final_loss"))
+    m = sl.merge_metrics(t.eval_reports())
+    accs = m.groupBy("run_id").agg(F.max(F.when(F.col("metric") == "val_acc", F.col("value"))).alias("val_acc"),
+                                   F.max(F.when(F.col("metric") == "test_acc", F.col("value"))).alias("test_acc"))
+    latest = ck.latest_complete_checkpoint(t.model_ckpt(), t.run_config()).select("run_id", "ckpt_step")
+    out = (valid.join(prog, "run_id", "left").join(curve, ["run_id", "last_epoch"], "left")
+           .join(accs, "run_id", "left").join(latest, "run_id", "left"))
+    return out.select(
+        "run_id", "valid", F.coalesce("n_workers", F.lit(0)).cast("long").alias("n_workers"),
+        F.coalesce(F.col("last_epoch") + 1, F.lit(0)).cast("int").alias("epochs_logged"),
+        "final_loss", "val_acc", "test_acc", "ckpt_step")
+
+
+# ---------------------------------------------------------------- shards and batches
+
+from graphloom.operators import analytics as an
+from graphloom.operators import batching as bt
+from graphloom.operators import sampling as smp
+
+
+def shard_node_batches(spark: SparkSession, data_dir: str, num_shards: int = 3, batch_size: int = 1024) -> DataFrame:
+    """Every validated node in a shard (id mod shards) and a batch within it; written as a table."""
+    nodes = _nodes(Tables(spark, data_dir)).select("node_id")
+    out = bt.shard_batches(nodes, "node_id", ["node_id"], num_shards, batch_size)
+    return write_table(out.select("node_id", "shard_id", "batch_id", "pos"), table_path(spark, "node_shards"))
+
+
+def shard_edge_batches(spark: SparkSession, data_dir: str, num_shards: int = 3, batch_size: int = 1024) -> DataFrame:
+    """Every validated edge in a shard (src mod shards) and a batch within it; written as a table."""
+    t = Tables(spark, data_dir)
+    edges = _kept_edges(t, _nodes(t))
+    out = bt.shard_batches(edges, "src", ["src", "dst"], num_shards, batch_size)
+    return write_table(out.select("src", "dst", "shard_id", "batch_id", "pos"), table_path(spark, "edge_shards"))
+
+
+def _node_shards(spark, data_dir, batch_size=1024):
+    nodes = _nodes(Tables(spark, data_dir)).select("node_id")
+    return bt.shard_batches(nodes, "node_id", ["node_id"], 3, batch_size).select("node_id", "shard_id", "batch_id", "pos")
+
+
+def take_batches(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Every row of the first n batches of the sharded node dataset."""
+    return bt.take_batches(_node_shards(spark, data_dir), n)
+
+
+def rebatch_nodes(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+    """The sharded node dataset with a new batch size (default: one batch per shard)."""
+    shards = _node_shards(spark, data_dir)
+    if batch_size is None:
+        batch_size = max(1, shards.count())
+    return bt.rebatch(shards, 1024, batch_size).select("node_id", "shard_id", "batch_id", "pos")
+
+
+def pack_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per batch with node ids, labels and features as aligned arrays."""
+    t = Tables(spark, data_dir)
+    return bt.pack_batches(_node_shards(spark, data_dir), _nodes(t))
+
+
+def _train_seeds(nodes: DataFrame, batch_size: int) -> DataFrame:
+    ids = gr.split_nodes(nodes).where(F.col("split") == "train").select("node_id")
+    return bt.seed_batches(ids, batch_size)
+
+
+def seed_batches(spark: SparkSession, data_dir: str, batch_size: int = 1024) -> DataFrame:
+    """Training node ids cut into consecutive batches in ascending id order."""
+    return _train_seeds(_nodes(Tables(spark, data_dir)), batch_size)
+
+
+# ---------------------------------------------------------------- sampling and blocks
+
+def sample_neighbors(spark: SparkSession, data_dir: str, k: int = 25, seed: int = 42, epoch: int = 0) -> DataFrame:
+    """Up to k uniformly drawn incoming edges of every node of the prepared graph."""
+    g = _graph(spark, data_dir)
+    return smp.sample_in_edges(g.edges, k, seed, epoch, 0)
+
+
+def sample_blocks(spark: SparkSession, data_dir: str, fan_outs=(10, 25), seed: int = 42, epoch: int = 0,
+                  batch_size: int = 1024) -> DataFrame:
+    """One sampled block per layer for every training seed batch."""
+    g = _graph(spark, data_dir)
+    return smp.sample_blocks(g, _train_seeds(g.nodes, batch_size), list(fan_outs), seed, epoch)
+
+
+def _full_blocks(spark, data_dir, batch_size):
+    g = _graph(spark, data_dir)
+    batches = materialize(smp.node_batches(g.nodes, batch_size), "node-batches")
+    return g, batches, smp.full_neighbor_blocks(g, batches)
+
+
+def full_neighbor_blocks(spark: SparkSession, data_dir: str, batch_size: int = 1024) -> DataFrame:
+    """Every edge once, in the batch (of 1024 destinations) holding its destination."""
+    return _full_blocks(spark, data_dir, batch_size)[2]
+
+
+def block_nodes(spark: SparkSession, data_dir: str, batch_size: int = 1024) -> DataFrame:
+    """Each full-neighbour block's nodes numbered from 0, destinations first."""
+    _, batches, blocks = _full_blocks(spark, data_dir, batch_size)
+    return smp.block_nodes(blocks, batches)
+
+
+def gather_features(spark: SparkSession, data_dir: str, batch_size: int = 1024) -> DataFrame:
+    """Input feature vectors of every node of every full-neighbour block."""
+    g, batches, blocks = _full_blocks(spark, data_dir, batch_size)
+    members = smp.block_nodes(blocks, batches)
+    return members.join(g.nodes.select("node_id", "features"), "node_id").select(
+        "batch_id", "local_id", "node_id", "features")
+
+
+def batch_two_hop_size(spark: SparkSession, data_dir: str, batch_size: int = 1024) -> DataFrame:
+    """Exact size of each training seed batch's full two-hop incoming neighbourhood."""
+    g = _graph(spark, data_dir)
+    return smp.two_hop_sizes(g, _train_seeds(g.nodes, batch_size))
+
+
+def approx_batch_two_hop_size(spark: SparkSession, data_dir: str, batch_size: int = 1024) -> DataFrame:
+    """Sketch-based estimate of each training seed batch's neighbourhood sizes."""
+    g = _graph(spark, data_dir)
+    return smp.approx_two_hop_sizes(g, _train_seeds(g.nodes, batch_size))
+
+
+# ---------------------------------------------------------------- graph analytics
+
+def degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node count and min / median / max / mean in-degree of the prepared graph."""
+    return an.degree_profile(an.graph_degrees(_graph(spark, data_dir)))
+
+
+def top_hubs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k nodes with most incoming edges and their share of all edges."""
+    g = _graph(spark, data_dir)
+    return an.top_hubs(an.graph_degrees(g), g.edges.count(), k)
+
+
+def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile in-degree within a bounded rank error, and the exact maximum."""
+    return an.approx_degree_quantiles(an.graph_degrees(_graph(spark, data_dir)))
+
+
+def label_homophily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination class: edges in and the share coming from the same class."""
+    return an.label_homophily(_graph(spark, data_dir))
+
+
+def same_label_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learning-test graph: edges between equal labels only, plus one loop per node."""
+    return an.same_label_graph(_graph(spark, data_dir))
+
+
+def one_way_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated non-loop edges whose reverse is missing, with their multiplicity."""
+    t = Tables(spark, data_dir)
+    return an.one_way_edges(_kept_edges(t, _nodes(t)))
+
+
+def parallel_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node pairs joined by more than one edge in the prepared graph."""
+    return an.parallel_edges(_graph(spark, data_dir).edges)
+
+
+def isolated_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes with no edge to or from another node."""
+    t = Tables(spark, data_dir)
+    nodes = _nodes(t)
+    return an.isolated_nodes(nodes, _kept_edges(t, nodes))
+
+
+def split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes per split and class with their share of the split."""
+    return an.split_label_counts(metrics.gather_labels(_nodes(Tables(spark, data_dir))))
+
+
+def feature_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean feature vector of the training nodes of each class."""
+    return an.feature_centroids(_nodes(Tables(spark, data_dir)))
+
+
+def nearest_centroid_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per split of predicting each node's nearest training-class centroid."""
+    nodes = materialize(_nodes(Tables(spark, data_dir)), "nodes")
+    preds = an.nearest_centroid(nodes, an.feature_centroids(nodes))
+    return metrics.split_accuracy(preds, nodes)
