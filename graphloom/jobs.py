@@ -12,14 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.operators import analytics as an
+from graphloom.operators import batching as bt
 from graphloom.operators import checkpoints as ck
 from graphloom.operators import graph as gr
 from graphloom.functions import arrays
 from graphloom.functions.hashing import uniform
 from graphloom.operators import ingest, metrics, runs
+from graphloom.operators import sampling as smp
 from graphloom.operators import steplog as sl
 from graphloom.plans import attention as att
-from graphloom.plans.model import GatShape, ParamSet, init_params as _init_params
+from graphloom.plans import training as tr
+from graphloom.plans.model import GatShape, ParamSet, params_frame
+from graphloom.plans.model import init_params as _init_params
 from graphloom.session import materialize, table_path, write_table
 from graphloom.sources.tables import Tables
 
@@ -421,9 +426,6 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- shards and batches
 
-from graphloom.operators import analytics as an
-from graphloom.operators import batching as bt
-from graphloom.operators import sampling as smp
 
 
 def shard_node_batches(spark: SparkSession, data_dir: str, num_shards: int = 3, batch_size: int = 1024) -> DataFrame:
@@ -588,3 +590,137 @@ def nearest_centroid_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = materialize(_nodes(Tables(spark, data_dir)), "nodes")
     preds = an.nearest_centroid(nodes, an.feature_centroids(nodes))
     return metrics.split_accuracy(preds, nodes)
+
+
+# ---------------------------------------------------------------- training
+
+
+TRAINED_RUN = 101        # the run train_gat trains from scratch
+LEARNING_TEST_SEED = 42  # weight seed of the same-label learning test
+
+
+def _shape_from_data(nodes: DataFrame, settings: dict) -> GatShape:
+    prof = nodes.agg(F.max(F.size("features")).alias("w"), (F.max("label") + 1).alias("c")).first()
+    return GatShape(prof["w"], settings["n_hidden"], settings["n_heads"], settings["n_layers"], prof["c"])
+
+
+def _train_config(settings: dict) -> tr.TrainConfig:
+    return tr.TrainConfig(
+        num_epochs=settings["num_epochs"], lr=settings["lr"], batch_size=settings["batch_size"],
+        fan_outs=tuple(settings["fan_outs"]), batches_per_step=settings["batches_per_step"],
+        negative_slope=settings["negative_slope"], feat_drop=settings["feat_drop"],
+        attn_drop=settings["attn_drop"], hidden_drop=settings["hidden_drop"], seed=settings["seed"])
+
+
+def _fresh_params(spark, shape: GatShape, seed: int) -> ParamSet:
+    return ParamSet.from_entries(shape, _init_params(spark, shape, seed))
+
+
+def _write_checkpoint(spark, run_id: int, step: int, params: ParamSet) -> DataFrame:
+    rows = params_frame(spark, params).select(
+        F.lit(run_id).cast("long").alias("run_id"), F.lit(step).cast("long").alias("ckpt_step"),
+        "layer", "name", "n_rows", "n_cols", "value", "adam_m", "adam_v",
+        F.current_timestamp().alias("saved_at"))
+    return write_table(rows, table_path(spark, f"checkpoints/run_id={run_id}/ckpt_step={step}"))
+
+
+def _write_log(spark, run_id: int, log: list, append: bool) -> DataFrame:
+    df = spark.createDataFrame(log, tr.LOG_SCHEMA).withColumn("run_id", F.lit(run_id).cast("long"))
+    path = table_path(spark, f"train_steps/run_id={run_id}")
+    df.write.mode("append" if append else "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _score_and_report(spark, graph, params: ParamSet, slope: float, name: str) -> DataFrame:
+    preds = write_table(att.predict(att.infer_full(graph, params, slope)), table_path(spark, name))
+    return metrics.split_accuracy(preds, graph.nodes)
+
+
+def train_gat(spark: SparkSession, data_dir: str, run_id: int = TRAINED_RUN) -> DataFrame:
+    """Train a run's attention model from fresh weights on sampled blocks, then report accuracy per split.
+
+    Writes one log row per step, the final weights and optimizer state as a
+    complete checkpoint, and predictions for every node.
+    """
+    t = Tables(spark, data_dir)
+    settings = runs.run_settings(t.run_config(), run_id)
+    g = _graph(spark, data_dir)
+    shape = _shape_from_data(g.nodes, settings)
+    state = tr.train(g, tr.TrainState(_fresh_params(spark, shape, settings["seed"]), 0, []), _train_config(settings))
+    _write_log(spark, run_id, state.log, append=False)
+    _write_checkpoint(spark, run_id, state.step, state.params)
+    return _score_and_report(spark, g, state.params, settings["negative_slope"], f"predictions_run_{run_id}")
+
+
+def train_gat_same_label(spark: SparkSession, data_dir: str, steps: int = 30, lr: float = 0.05) -> DataFrame:
+    """Learning test: full-batch training on the same-label graph, then accuracy per split.
+
+    2 layers, 2 heads of width 8, no dropout; every step uses all train
+    nodes with all their incoming edges (seed batches of 1024 are summed into
+    one full-batch gradient).
+    """
+    g = _graph(spark, data_dir)
+    sl_edges = materialize(an.same_label_graph(g), "same-label-edges")
+    graph = gr.Graph(g.nodes, sl_edges).with_hubs()
+    shape = _shape_from_data(g.nodes, {"n_hidden": 8, "n_heads": 2, "n_layers": 2})
+    _, n_batches = tr.training_seeds(graph, 1024)
+    cfg = tr.TrainConfig(num_epochs=steps, lr=lr, batch_size=1024, fan_outs=None, batches_per_step=n_batches,
+                         negative_slope=0.2, seed=LEARNING_TEST_SEED)
+    state = tr.train(graph, tr.TrainState(_fresh_params(spark, shape, LEARNING_TEST_SEED), 0, []), cfg)
+    return _score_and_report(spark, graph, state.params, 0.2, "predictions_same_label")
+
+
+def resume_training(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Continue a stopped run from its latest complete checkpoint to its configured epochs.
+
+    Never restarts from step 0; writes the final checkpoint and appends step
+    log rows only for the steps it trains.
+    """
+    t = Tables(spark, data_dir)
+    settings, params, s = load_checkpoint(t, run_id)
+    g = _graph(spark, data_dir)
+    cfg = _train_config(settings)
+    _, n_batches = tr.training_seeds(g, cfg.batch_size)
+    total = cfg.num_epochs * tr.steps_per_epoch(n_batches, cfg.batches_per_step)
+    state = tr.TrainState(params, s, [])
+    if s < total:
+        state = tr.train(g, state, cfg, total)
+        _write_log(spark, run_id, state.log, append=True)
+    step = max(s, total)
+    return _write_checkpoint(spark, run_id, step, state.params).drop("saved_at")
+
+
+def _sampled_epoch(spark, data_dir, run_id):
+    t = Tables(spark, data_dir)
+    settings, params, s = load_checkpoint(t, run_id)
+    g = _graph(spark, data_dir)
+    cfg = _train_config(settings)
+    seeds, n_batches = tr.training_seeds(g, cfg.batch_size)
+    epoch = s // tr.steps_per_epoch(n_batches, cfg.batches_per_step)
+    blocks, inputs = tr.epoch_inputs(g, seeds, params.shape.n_layers, cfg, epoch)
+    return settings, params, s, g, cfg, epoch, blocks.drop("step"), inputs.drop("step")
+
+
+def batch_gradients(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Each sampled training batch's loss gradient for every tensor of a saved model."""
+    _, params, _, _, cfg, epoch, blocks, inputs = _sampled_epoch(spark, data_dir, run_id)
+    return tr.batch_gradients(blocks, inputs, params, cfg, epoch)
+
+
+def forward_sampled(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Log-probabilities and predictions of each training batch's seeds over its sampled blocks."""
+    settings, params, _, _, _, _, blocks, inputs = _sampled_epoch(spark, data_dir, run_id)
+    return tr.forward_sampled(blocks, inputs, params, settings["negative_slope"])
+
+
+def train_epoch(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """One pass over the training seeds from a run's latest checkpoint; one log row per step."""
+    t = Tables(spark, data_dir)
+    settings, params, s = load_checkpoint(t, run_id)
+    g = _graph(spark, data_dir)
+    cfg = _train_config(settings)
+    _, n_batches = tr.training_seeds(g, cfg.batch_size)
+    per_epoch = tr.steps_per_epoch(n_batches, cfg.batches_per_step)
+    start = (s // per_epoch) * per_epoch
+    state = tr.train(g, tr.TrainState(params, start, []), cfg, start + per_epoch)
+    return spark.createDataFrame(state.log, tr.LOG_SCHEMA)
