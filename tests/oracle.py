@@ -36,13 +36,25 @@ def _norm(v, places=6):
     return v
 
 
-def rows_equal(spark_rows, duck_rows, places=6):
-    a = sorted((_norm(tuple(r), places) for r in spark_rows), key=repr)
-    b = sorted((_norm(tuple(r), places) for r in duck_rows), key=repr)
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or a == b or abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return float(a) == float(b)
+    return a == b
+
+
+def rows_equal(spark_rows, duck_rows, places=3):
+    """Both row lists normalised and sorted by a coarsely rounded key."""
+    a = sorted((_norm(tuple(r), 12) for r in spark_rows), key=lambda r: repr(_norm(r, places)))
+    b = sorted((_norm(tuple(r), 12) for r in duck_rows), key=lambda r: repr(_norm(r, places)))
     return a, b
 
 
-def assert_same(df, data_dir, sql, places=6):
-    got, want = rows_equal(df.collect(), duck(data_dir, sql), places)
+def assert_same(df, data_dir, sql, tol=1e-7):
+    got, want = rows_equal(df.collect(), duck(data_dir, sql))
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    assert got == want
+    bad = [(x, y) for x, y in zip(got, want) if not _close(x, y, tol)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
