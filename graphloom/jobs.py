@@ -450,7 +450,7 @@ def _node_shards(spark, data_dir, batch_size=1024):
 
 def take_batches(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Every row of the first n batches of the sharded node dataset."""
-    return bt.take_batches(_node_shards(spark, data_dir), n)
+    return bt.take_batches(_node_shards(spark, data_dir), n).select("node_id", "shard_id", "batch_id", "pos")
 
 
 def rebatch_nodes(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
