@@ -90,3 +90,6 @@ SELECT k.node_id,
        (SELECT count(*) FROM graph_edges e WHERE e.dst = k.node_id)::BIGINT AS in_degree,
        (SELECT count(*) FROM graph_edges e WHERE e.src = k.node_id)::BIGINT AS out_degree
 FROM kept k"""
+
+RAW_NODE_ROWS = "SELECT * FROM node_feats"
+RAW_EDGE_ROWS = "SELECT src_node_id AS src, dst_node_id AS dst FROM edge_list"
