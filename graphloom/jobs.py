@@ -91,12 +91,10 @@ def add_self_loops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, data_dir: str, stable: bool = False) -> gr.Graph:
+    """Validated nodes and the prepared edge table, both written once and read back."""
     t = Tables(spark, data_dir)
-    nodes = _nodes(t)
-    if stable:
-        return gr.build_graph(nodes, _kept_edges(t, nodes), table_path(spark, "graph_nodes"),
-                              table_path(spark, "graph_edges"))
-    return gr.build_graph(nodes, _kept_edges(t, nodes))
+    paths = (table_path(spark, "graph_nodes"), table_path(spark, "graph_edges")) if stable else (None, None)
+    return gr.build_graph(_nodes(t), t.raw_edges(), *paths, validated=False)
 
 
 def prepare_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +237,7 @@ def aggregate_messages(spark: SparkSession, data_dir: str, run_id: int = SCORED_
 def residual_activation(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
     """ELU(message + residual) per (node, head) of the first layer."""
     msg, proj, k, width = _first_layer_messages(spark, data_dir, run_id)
-    out = msg.join(proj.select("node_id", "res"), "node_id").select(
-        "node_id", arrays.elu(arrays.add(F.col("msg"), F.col("res"))).alias("out"))
+    out = att.residual(proj, msg, k, width).select("node_id", arrays.elu(F.col("r")).alias("out"))
     return att.per_head(out, ["node_id"], ["out"], k, width)
 
 
@@ -697,20 +694,20 @@ def _sampled_epoch(spark, data_dir, run_id):
     cfg = _train_config(settings)
     seeds, n_batches = tr.training_seeds(g, cfg.batch_size)
     epoch = s // tr.steps_per_epoch(n_batches, cfg.batches_per_step)
-    blocks, inputs = tr.epoch_inputs(g, seeds, params.shape.n_layers, cfg, epoch)
-    return settings, params, s, g, cfg, epoch, blocks.drop("step"), inputs.drop("step")
+    packed = tr.epoch_inputs(g, seeds, params.shape.n_layers, cfg, epoch)
+    return settings, params, s, g, cfg, epoch, packed
 
 
 def batch_gradients(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
     """Each sampled training batch's loss gradient for every tensor of a saved model."""
-    _, params, _, _, cfg, epoch, blocks, inputs = _sampled_epoch(spark, data_dir, run_id)
-    return tr.batch_gradients(blocks, inputs, params, cfg, epoch)
+    _, params, _, _, cfg, epoch, packed = _sampled_epoch(spark, data_dir, run_id)
+    return tr.batch_gradients(packed, params, cfg, epoch)
 
 
 def forward_sampled(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
     """Log-probabilities and predictions of each training batch's seeds over its sampled blocks."""
-    settings, params, _, _, _, _, blocks, inputs = _sampled_epoch(spark, data_dir, run_id)
-    return tr.forward_sampled(blocks, inputs, params, settings["negative_slope"])
+    settings, params, _, _, _, _, packed = _sampled_epoch(spark, data_dir, run_id)
+    return tr.forward_sampled(packed, params, settings["negative_slope"])
 
 
 def train_epoch(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:

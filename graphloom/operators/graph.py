@@ -56,12 +56,15 @@ def split_nodes(nodes: DataFrame) -> DataFrame:
 def degrees(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node_id, in_degree, out_degree) counting every edge row.
 
-    Two partial aggregates and one outer join; nodes without edges get 0 when
-    ``nodes`` is given.
+    One aggregate over both endpoints of every edge (partial per task, so a
+    hub costs one row per task before the shuffle); nodes without edges get 0
+    when ``nodes`` is given.
     """
-    ind = edges.groupBy(F.col("dst").alias("node_id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    outd = edges.groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    both = ind.join(outd, "node_id", "full")
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("dst").alias("node_id"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+        F.struct(F.col("src").alias("node_id"), F.lit(0).alias("i"), F.lit(1).alias("o")))).alias("e"))
+    both = ends.groupBy(F.col("e.node_id").alias("node_id")).agg(
+        F.sum("e.i").alias("in_degree"), F.sum("e.o").alias("out_degree"))
     if nodes is not None:
         both = nodes.select("node_id").join(both, "node_id", "left")
     return both.select("node_id", F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"),
@@ -88,9 +91,14 @@ class Graph:
         return self.nodes.sparkSession
 
     def with_hubs(self, hot_share: float = 0.002, min_degree: int = 1000, max_hot: int = 1024) -> "Graph":
-        """Find hubs from the degree table; the lists are bounded by ``max_hot``."""
+        """Find hubs from the degree table; the lists are bounded by ``max_hot``.
+
+        A node is a hub when its in- or out-degree reaches ``hot_share`` of all
+        edges (and at least ``min_degree``).  Only the top ``max_hot`` by degree
+        come back to the driver.
+        """
         deg = degrees(self.edges).cache()
-        n_edges = self.edges.count()
+        n_edges = deg.agg(F.sum("in_degree")).first()[0] or 0
         threshold = max(min_degree, int(hot_share * n_edges))
         self.hot_dst = skew.hot_keys(deg, "node_id", "in_degree", threshold, max_hot)
         self.hot_src = skew.hot_keys(deg, "node_id", "out_degree", threshold, max_hot)
@@ -98,19 +106,23 @@ class Graph:
         return self
 
 
-def build_graph(nodes: DataFrame, kept_edges: DataFrame, nodes_path: str | None = None,
-                edges_path: str | None = None, find_hubs: bool = True) -> Graph:
+def build_graph(nodes: DataFrame, edges: DataFrame, nodes_path: str | None = None,
+                edges_path: str | None = None, find_hubs: bool = True, validated: bool = True) -> Graph:
     """Prepare and write the graph's node and edge tables, then read them back.
 
-    Writing both tables cuts the lineage: every layer of a model reads the
-    edge table several times, and re-running validation each time would be
-    wasted work.  Paths default to fresh scratch folders under the shared
-    checkpoint directory.
+    ``edges`` are (src, dst) rows whose endpoints are nodes (``validated``) or
+    raw rows still to be checked against the written node table.  Writing both
+    tables cuts the lineage: every layer of a model reads the edge table
+    several times, and re-running validation each time would be wasted work.
+    Paths default to fresh scratch folders under the shared checkpoint folder.
     """
+    from graphloom.operators.ingest import kept_edges
+
     spark = nodes.sparkSession
     nodes_path = nodes_path or scratch_path(spark, "nodes")
     edges_path = edges_path or scratch_path(spark, "edges")
     n = write_table(nodes, nodes_path)
-    e = write_table(prepared_edges(kept_edges, n), edges_path)
+    kept = edges if validated else kept_edges(edges, n)
+    e = write_table(prepared_edges(kept, n), edges_path)
     g = Graph(n, e)
     return g.with_hubs() if find_hubs else g

@@ -109,11 +109,10 @@ def edge_attention(graph: Graph, weights: DataFrame, n_heads: int) -> DataFrame:
 
 
 def aggregate_messages(graph: Graph, weights: DataFrame, proj: DataFrame, n_heads: int, width: int) -> DataFrame:
-    """(node_id, msg array[K*F]): attention-weighted sum of source vectors per node.
+    """(node_id, msg array[K*F]) for every node with an incoming edge.
 
     Normalisation happens after the sum (numerator and denominator are summed
-    together), so no second join of the weights is needed.  Nodes without an
-    incoming edge get a zero message.
+    together), so no second join of the weights is needed.
     """
     zs = proj.select(F.col("node_id").alias("src"), "zs")
     joined = skew.salted_join(weights, zs, "src", "src", graph.hot_src, graph.n_salts, by=["dst", "dup"])
@@ -122,10 +121,14 @@ def aggregate_messages(graph: Graph, weights: DataFrame, proj: DataFrame, n_head
              for k in range(n_heads) for f in range(width)]
     agg = joined.groupBy("dst").agg(*sums)
     msg = F.array(*[F.col(f"n{k}_{f}") / F.col(f"d{k}") for k in range(n_heads) for f in range(width)])
-    msgs = agg.select(F.col("dst").alias("node_id"), msg.alias("msg"))
+    return agg.select(F.col("dst").alias("node_id"), msg.alias("msg"))
+
+
+def residual(proj: DataFrame, msgs: DataFrame, n_heads: int, width: int) -> DataFrame:
+    """(node_id, r): message plus residual; a node without incoming edges gets a zero message."""
     zero = F.array_repeat(F.lit(0.0), n_heads * width)
-    return proj.select("node_id").join(msgs, "node_id", "left").select(
-        "node_id", F.coalesce(F.col("msg"), zero).alias("msg"))
+    joined = proj.select("node_id", "res").join(msgs, "node_id", "left")
+    return joined.select("node_id", arrays.add(F.coalesce(F.col("msg"), zero), F.col("res")).alias("r"))
 
 
 def layer_output(graph: Graph, hidden: DataFrame, params: ParamSet, layer: int, slope: float,
@@ -143,9 +146,7 @@ def layer_output(graph: Graph, hidden: DataFrame, params: ParamSet, layer: int,
     if checkpoint:
         proj = materialize(proj, f"proj-{layer}")
     weights = softmax_weights(graph, edge_logits(graph, proj, slope), k)
-    msg = aggregate_messages(graph, weights, proj, k, width)
-    r = msg.join(proj.select("node_id", "res"), "node_id").select(
-        "node_id", arrays.add(F.col("msg"), F.col("res")).alias("r"))
+    r = residual(proj, aggregate_messages(graph, weights, proj, k, width), k, width)
     if layer < shape.n_layers - 1:
         return r.select("node_id", arrays.elu(F.col("r")).alias("h"))
     mean = F.array(*[sum(F.col("r")[h * width + c] for h in range(k)) / F.lit(float(k)) for c in range(width)])

@@ -59,7 +59,8 @@ def stream_ingest_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected edges written by ``stream_ingest_edges`` with their reason."""
+    """Rejected edges the edge stream quarantined, with their reason (runs the stream first)."""
+    stream_ingest_edges(spark, data_dir)
     root = stream_root(spark, "ingest_edges", Tables(spark, data_dir).path("edge_list"))
     return spark.read.schema(QUARANTINE_OUT).parquet(f"{root}/quarantine").select("src", "dst", "reason")
 
