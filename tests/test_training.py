@@ -53,3 +53,21 @@ def test_batch_gradients_cover_every_tensor(spark, sf):
     per = g.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()
     assert per and all(r["n"] == 12 for r in per)
     assert g.where(F.exists("grad", lambda x: F.isnan(x))).count() == 0
+
+
+def test_distributed_full_graph_gradients_equal_kernel(spark, sf):
+    """Two full-neighbour training steps give the same weights on both execution paths."""
+    from graphloom.operators import graph as gr
+
+    g = jobs._graph(spark, sf)
+    shape = jobs._shape_from_data(g.nodes, {"n_hidden": 4, "n_heads": 2, "n_layers": 2})
+    cfg = tr.TrainConfig(num_epochs=1, lr=0.01, batch_size=256, fan_outs=None, batches_per_step=2,
+                         negative_slope=0.2)
+    start = jobs._fresh_params(spark, shape, 5)
+    a = tr.train(g, tr.TrainState(start, 0, []), cfg, total_steps=2, distributed=False)
+    b = tr.train(gr.Graph(g.nodes, g.edges, g.hot_dst, g.hot_src), tr.TrainState(start, 0, []), cfg,
+                 total_steps=2, distributed=True)
+    assert [r[3] for r in a.log] == [r[3] for r in b.log]
+    assert np.allclose([r[4] for r in a.log], [r[4] for r in b.log], atol=1e-10)
+    for key, value in a.params.values.items():
+        assert np.allclose(value, b.params.values[key], atol=1e-9)
