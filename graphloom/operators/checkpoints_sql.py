@@ -76,3 +76,38 @@ SELECT m.run_id, m.step, m.layer, m.name, m.n_rows, m.n_cols, m.n_workers, m.n_s
        list(s.s / m.n_seeds ORDER BY s.p) AS grad
 FROM sums s JOIN meta m USING (run_id, step, layer, name)
 GROUP BY ALL"""
+
+GRADIENT_ENTRIES_CTE = """,
+deliveries AS (SELECT DISTINCT ON (run_id, step, worker_id, layer, name) * FROM worker_grads),
+grad_entries AS (
+  SELECT run_id, step, layer, name, p, sum(n_seeds * grad[p + 1]) / sum(n_seeds) AS g
+  FROM (SELECT *, unnest(range(len(grad))) AS p FROM deliveries) GROUP BY ALL)"""
+
+STATE_CTE = LATEST_CTE + GRADIENT_ENTRIES_CTE + """,
+start AS (
+  SELECT t.run_id, t.ckpt_step AS step, t.layer, t.name, t.n_rows, t.n_cols, p, t.value[p + 1] AS x,
+         coalesce(t.adam_m[p + 1], 0.0) AS m, coalesce(t.adam_v[p + 1], 0.0) AS v
+  FROM (SELECT *, unnest(range(len(value))) AS p FROM tensors) t JOIN latest USING (run_id, ckpt_step)
+  WHERE t.run_id = {run_id}),
+lr AS (SELECT lr FROM run_config WHERE run_id = {run_id})"""
+
+_ADAM_STEP = """
+  SELECT s.run_id, s.step + 1 AS step, s.layer, s.name, s.n_rows, s.n_cols, s.p,
+         s.x - (SELECT lr FROM lr) * ((0.9 * s.m + 0.1 * g.g) / (1 - pow(0.9, s.step + 1)))
+           / (sqrt((0.999 * s.v + 0.001 * g.g * g.g) / (1 - pow(0.999, s.step + 1))) + 1e-8) AS x,
+         0.9 * s.m + 0.1 * g.g AS m, 0.999 * s.v + 0.001 * g.g * g.g AS v
+  FROM {state} s JOIN grad_entries g
+    ON g.run_id = s.run_id AND g.step = s.step + 1 AND g.layer = s.layer AND g.name = s.name AND g.p = s.p"""
+
+_AS_TENSORS = """
+SELECT run_id, step, layer, name, n_rows, n_cols, list(x ORDER BY p) AS value, list(m ORDER BY p) AS adam_m,
+       list(v ORDER BY p) AS adam_v
+FROM {state} GROUP BY run_id, step, layer, name, n_rows, n_cols"""
+
+ONE_ADAM_STEP = (STATE_CTE.format(run_id=103) + ",\nupdated AS (" + _ADAM_STEP.format(state="start") + ")"
+                 + _AS_TENSORS.format(state="updated"))
+
+REPLAYED_STATE = (STATE_CTE.format(run_id=103).replace("WITH layers AS", "WITH RECURSIVE layers AS", 1)
+                  + ",\nreplay AS (SELECT * FROM start UNION ALL" + _ADAM_STEP.format(state="replay") + ")"
+                  + ",\nfinal AS (SELECT * FROM replay WHERE step = (SELECT max(step) FROM replay))"
+                  + _AS_TENSORS.format(state="final"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from graphloom.operators.checkpoints_sql import LATEST_CTE, RUN_VALIDITY_CTE
+
 STEPS_CTE = """WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY run_id, worker_id, epoch, step
                                ORDER BY logged_at DESC, received_at DESC) AS rn
@@ -56,3 +58,28 @@ merged AS (
   FROM reports GROUP BY run_id, lower(trim(metric)))"""
 
 MERGED_METRICS = METRICS_CTE + "\nSELECT * FROM merged"
+
+RUN_REPORT = STEPS_CTE + """,
+reports AS (SELECT DISTINCT * FROM eval_reports),
+merged AS (
+  SELECT run_id, lower(trim(metric)) AS metric,
+         CASE WHEN sum(num_samples) FILTER (WHERE num_samples > 0 AND value IS NOT NULL) > 0
+              THEN sum(value * num_samples) FILTER (WHERE num_samples > 0 AND value IS NOT NULL)
+                   / sum(num_samples) FILTER (WHERE num_samples > 0 AND value IS NOT NULL) END AS value
+  FROM reports GROUP BY run_id, lower(trim(metric))),
+progress AS (SELECT run_id, count(DISTINCT worker_id) AS n_workers, max(epoch) AS last_epoch FROM steps GROUP BY run_id),
+curve AS (
+  SELECT run_id, epoch,
+         CASE WHEN sum(n_seeds) FILTER (WHERE loss IS NOT NULL) > 0
+              THEN sum(n_seeds * loss) FILTER (WHERE loss IS NOT NULL) / sum(n_seeds) FILTER (WHERE loss IS NOT NULL)
+         END AS loss
+  FROM steps GROUP BY run_id, epoch),
+""" + RUN_VALIDITY_CTE[len("WITH "):] + """,
+""" + LATEST_CTE[len("WITH "):] + """
+SELECT rc.run_id, v.reason IS NULL AS valid, coalesce(p.n_workers, 0)::BIGINT AS n_workers,
+       coalesce(p.last_epoch + 1, 0)::INTEGER AS epochs_logged, c.loss AS final_loss,
+       (SELECT value FROM merged m WHERE m.run_id = rc.run_id AND m.metric = 'val_acc') AS val_acc,
+       (SELECT value FROM merged m WHERE m.run_id = rc.run_id AND m.metric = 'test_acc') AS test_acc,
+       l.ckpt_step
+FROM run_config rc JOIN validity v USING (run_id) LEFT JOIN progress p USING (run_id)
+LEFT JOIN curve c ON c.run_id = rc.run_id AND c.epoch = p.last_epoch LEFT JOIN latest l ON l.run_id = rc.run_id"""

@@ -80,3 +80,31 @@ def test_stream_quarantine_matches_rejects(spark, odd):
     rejected = jobs.validate_edges(spark, odd)
     grouped = q.groupBy("src", "dst", "reason").count().withColumnRenamed("count", "n_rows")
     assert grouped.exceptAll(rejected).count() == 0 and rejected.exceptAll(grouped).count() == 0
+
+
+def _split_table(spark, src_dir, name, out_dir, parts):
+    """Write ``name`` as a folder of ``parts`` files in arrival (row) order; returns the file paths."""
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{src_dir}/{name}.parquet")
+    folder = os.path.join(out_dir, f"{name}.parquet")
+    os.makedirs(folder, exist_ok=True)
+    step = -(-table.num_rows // parts)
+    return [(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet")) for i in range(parts)]
+
+
+@pytest.mark.parametrize("stream,batch,table", [
+    (streaming.stream_step_log_upsert, jobs.step_log_upsert, "step_log"),
+    (streaming.stream_training_log, jobs.training_log, "step_log"),
+    (streaming.stream_merge_metrics, jobs.merge_metrics, "eval_reports"),
+], ids=["upsert", "training_log", "metrics"])
+def test_stream_resumes_with_new_files(spark, odd, stream, batch, table):
+    import pyarrow.parquet as pq
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pieces = _split_table(spark, odd, table, d, 3)
+    pq.write_table(*pieces[0])
+    stream(spark, d)
+    for piece in pieces[1:]:
+        pq.write_table(*piece)
+    got = stream(spark, d)
+    want = batch(spark, odd)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

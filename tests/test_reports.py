@@ -39,3 +39,20 @@ def test_upsert_is_idempotent(spark, sf):
     steps = jobs.step_log_upsert(spark, sf)
     again = sl.merge_into(steps, steps.limit(0).withColumn("received_at", steps["logged_at"]))
     assert again.exceptAll(steps).count() == 0 and steps.exceptAll(again).count() == 0
+
+
+MORE = [
+    (jobs.adam_step, c.ONE_ADAM_STEP),
+    (jobs.replay_worker_updates, c.REPLAYED_STATE),
+    (jobs.run_report, s.RUN_REPORT),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[x[0].__name__ for x in MORE])
+def test_updates_and_report_against_sql(spark, sf, job, sql):
+    assert_same(job(spark, sf), sf, sql)
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[x[0].__name__ for x in MORE])
+def test_updates_and_report_odd_rows(spark, odd, job, sql):
+    assert_same(job(spark, odd), odd, sql)
