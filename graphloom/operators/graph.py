@@ -3,16 +3,15 @@
 ``nodes(node_id, features, label, train_mask, val_mask, test_mask)``
 ``edges(src, dst, dup)`` where ``dup`` numbers parallel edges of a (dst, src)
 pair from 0.  Parallel edges are identical rows, so numbering them is a count
-per pair and input partition followed by ``explode(sequence(...))`` over
-offset ranges: a map-side-combined aggregate instead of a window over each
-pair's edges.
+per pair followed by ``explode(sequence(...))`` over chunked ranges: a
+map-side-combined aggregate instead of a window over each pair's edges.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators import skew
@@ -35,21 +34,24 @@ def add_self_loops(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionByName(self_loops(nodes))
 
 
+PARALLEL_CHUNK = 1 << 20  # identical rows numbered by one generator row
+
+
 def number_parallel_edges(edges: DataFrame) -> DataFrame:
     """(src, dst) rows -> (src, dst, dup), dup = 0, 1, ... among identical rows.
 
-    Identical rows are counted per input partition (map-side), each partial
-    count gets its offset from a running sum over the pair's partial counts
-    (at most one row per input partition), and the numbers are generated from
-    the partial rows after spreading them over tasks - so even a pair holding
-    a large share of all edges is numbered by many tasks.
+    Identical rows are counted per pair (map-side partial counts, one
+    shuffle).  Each count is cut into chunks of ``PARALLEL_CHUNK`` numbers and
+    the chunk rows are spread over tasks before the numbers are generated, so
+    even a pair holding a large share of all edges is numbered by many tasks.
     """
-    parts = edges.groupBy("src", "dst", F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("src", "dst").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    spread = offsets.repartition("src", "dst", "_part")
-    first = F.col("_off").cast("int")
-    return spread.select("src", "dst", F.explode(F.sequence(first, first + F.col("_n").cast("int") - 1)).alias("dup"))
+    counts = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
+    chunks = counts.select("src", "dst", "_n", F.explode(
+        F.sequence(F.lit(0), ((F.col("_n") - 1) / F.lit(PARALLEL_CHUNK)).cast("long"))).alias("_chunk"))
+    spread = chunks.repartition("src", "dst", "_chunk")
+    first = F.col("_chunk") * F.lit(PARALLEL_CHUNK)
+    last = F.least(F.col("_n"), first + F.lit(PARALLEL_CHUNK)) - 1
+    return spread.select("src", "dst", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("dup"))
 
 
 def prepared_edges(kept_edges: DataFrame, nodes: DataFrame) -> DataFrame:
