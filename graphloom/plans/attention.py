@@ -131,13 +131,62 @@ def residual(proj: DataFrame, msgs: DataFrame, n_heads: int, width: int) -> Data
     return joined.select("node_id", arrays.add(F.coalesce(F.col("msg"), zero), F.col("res")).alias("r"))
 
 
+# A destination whose shifted softmax sum falls below this is recomputed with its own maximum.
+UNDERFLOW_GUARD = 1e-290
+
+
+def shifted_messages(graph: Graph, proj: DataFrame, n_heads: int, width: int, slope: float) -> DataFrame:
+    """(node_id, msg) with two edge shuffles: by destination, then by source.
+
+    Softmax is shift-invariant per destination, so any shift c[v] >= max e[u,v]
+    is exact; c[v] = leaky(max over all nodes of el + er[v]) bounds every
+    logit into v because leaky is increasing.  The destination join brings
+    er and c to the edges; the source join brings el and zs, and the weights
+    exp(e - c) and weighted vectors are summed per destination right there
+    (partial aggregation).  Destinations whose shifted sums would underflow
+    (logits hundreds apart) are recomputed with their own maximum.
+    """
+    top = proj.agg(*[F.max(F.col("el")[k]).alias(f"m{k}") for k in range(n_heads)]).first()
+    tops = F.array(*[F.lit(float(top[f"m{k}"])) for k in range(n_heads)])
+
+    def leaky(x):
+        return F.when(x > 0, x).otherwise(F.lit(slope) * x)
+
+    dst_side = proj.select(F.col("node_id").alias("dst"), "er",
+                           F.zip_with(tops, "er", lambda m, r: leaky(m + r)).alias("c"))
+    s = graph.n_salts
+    with_dst = skew.salted_join(graph.edges.select("src", "dst", "dup"), dst_side, "dst", "dst", graph.hot_dst, s,
+                                by=["src", "dup"])
+    src_side = proj.select(F.col("node_id").alias("src"), "el", "zs")
+    joined = skew.salted_join(with_dst, src_side, "src", "src", graph.hot_src, s, by=["dst", "dup"])
+    w = F.zip_with(F.zip_with("el", "er", lambda a, b: leaky(a + b)), "c", lambda e, c: F.exp(e - c))
+    weighted = joined.select("dst", w.alias("w"), "zs")
+    sums = [F.sum(F.col("w")[k]).alias(f"d{k}") for k in range(n_heads)]
+    sums += [F.sum(F.col("w")[k] * F.col("zs")[k * width + f]).alias(f"n{k}_{f}")
+             for k in range(n_heads) for f in range(width)]
+    agg = materialize(weighted.groupBy("dst").agg(*sums), "shifted-sums")
+    ok = F.lit(True)
+    for k in range(n_heads):
+        ok = ok & (F.col(f"d{k}") >= F.lit(UNDERFLOW_GUARD))
+    msg = F.array(*[F.col(f"n{k}_{f}") / F.col(f"d{k}") for k in range(n_heads) for f in range(width)])
+    good = agg.where(ok).select(F.col("dst").alias("node_id"), msg.alias("msg"))
+    redo = agg.where(~ok).select("dst")
+    if not redo.take(1):
+        return good
+    edges = graph.edges.join(redo, "dst", "left_semi")
+    sub = Graph(graph.nodes, edges, graph.hot_dst, graph.hot_src, graph.n_salts)
+    exact = aggregate_messages(sub, softmax_weights(sub, edge_logits(sub, proj, slope), n_heads), proj, n_heads,
+                               width)
+    return good.unionByName(exact)
+
+
 def layer_output(graph: Graph, hidden: DataFrame, params: ParamSet, layer: int, slope: float,
                  checkpoint: bool = True) -> DataFrame:
     """Apply layer ``layer`` to ``hidden(node_id, h)``.
 
     Non-final layers return ``(node_id, h)`` with ELU applied and heads
     concatenated in head order; the final layer returns ``(node_id, logits)``,
-    the mean of its heads.  The projection is written once and read by the four
+    the mean of its heads.  The projection is written once and read by the
     joins that use it.
     """
     shape = params.shape
@@ -145,8 +194,7 @@ def layer_output(graph: Graph, hidden: DataFrame, params: ParamSet, layer: int,
     proj = project_nodes(hidden, params.layer(layer), k, width)
     if checkpoint:
         proj = materialize(proj, f"proj-{layer}")
-    weights = softmax_weights(graph, edge_logits(graph, proj, slope), k)
-    r = residual(proj, aggregate_messages(graph, weights, proj, k, width), k, width)
+    r = residual(proj, shifted_messages(graph, proj, k, width, slope), k, width)
     if layer < shape.n_layers - 1:
         return r.select("node_id", arrays.elu(F.col("r")).alias("h"))
     mean = F.array(*[sum(F.col("r")[h * width + c] for h in range(k)) / F.lit(float(k)) for c in range(width)])

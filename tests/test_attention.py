@@ -155,3 +155,26 @@ def test_matches_brute_force_on_saved_model(spark, sf):
                           edges.dst.values, params.values, shape.n_layers, shape.n_heads,
                           [shape.width(layer) for layer in range(shape.n_layers)], settings["negative_slope"])
     assert np.abs(np.stack(got.log_probs.values) - want).max() < 1e-9
+
+
+def test_far_apart_logits_fall_back_to_exact_softmax(spark):
+    """One node's projection is huge, so the shared shift underflows every other destination."""
+    from graphloom.plans.model import GatShape as Shape
+
+    rows = [(i, [5000.0 if i == 0 else float(i % 3) - 1.0, 0.5], i % 2, True, False, False) for i in range(8)]
+    nodes = spark.createDataFrame(rows, "node_id long, features array<double>, label int, train_mask boolean, "
+                                        "val_mask boolean, test_mask boolean")
+    raw = spark.createDataFrame([(i, (i + 1) % 8) for i in range(8)] + [(3, 5), (6, 2), (0, 7)], "src long, dst long")
+    g = gr.build_graph(nodes, raw)
+    shape = Shape(2, 2, 2, 2, 2)
+    params = golden_params()
+    params.values[(0, "a_src")] = np.abs(params.values[(0, "a_src")]) + 0.1
+    params.values[(0, "w_src")] = np.abs(params.values[(0, "w_src")]) + 0.1
+    got = {r["node_id"]: r["log_probs"] for r in att.infer_full(g, params, 0.2).collect()}
+    nd = g.nodes.orderBy("node_id").toPandas()
+    ed = g.edges.toPandas()
+    want, _ = gat_forward(nd.node_id.values, np.stack(nd.features.values), ed.src.values, ed.dst.values,
+                          params.values, 2, 2, [2, 2], 0.2)
+    assert shape.n_layers == 2
+    for i, n in enumerate(nd.node_id.values):
+        assert np.allclose(got[n], want[i], atol=1e-9)
