@@ -366,9 +366,32 @@ def replay_worker_updates(spark: SparkSession, data_dir: str, run_id: int = SCOR
 # ---------------------------------------------------------------- training step reports
 
 def step_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per (run, worker, epoch, step): the latest report wins; written as the step table."""
-    steps = sl.upsert_steps(Tables(spark, data_dir).step_log())
-    return write_table(steps, table_path(spark, "steps"))
+    """Merge the step reports into the step table by key, the latest report winning.
+
+    The table is kept as numbered versions: the merge reads the newest one,
+    upserts the reports and writes the next, so a rerun or a restart after a
+    stop leaves one row per key and never reads a folder it is replacing.
+    """
+    from graphloom.streaming.jobs import stream_root
+    from graphloom.streaming.runner import read_latest, write_version
+    t = Tables(spark, data_dir)
+    root = stream_root(spark, "steps", t.path("step_log"))
+    schema = t.step_log().schema
+    current = read_latest(spark, root, schema)
+    version = _next_version(spark, root)
+    merged = sl.merge_into(current, t.step_log())
+    write_version(merged, root, version)
+    return read_latest(spark, root, schema).drop("received_at")
+
+
+def _next_version(spark: SparkSession, root: str) -> int:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return 1 + max([int(n[2:]) for n in names if n.startswith("v=")], default=-1)
 
 
 def _steps(spark, data_dir):

@@ -16,7 +16,7 @@ from graphloom.streaming.runner import read_latest, run_available, write_version
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
-    """Output and checkpoint folder of one stream over one source."""
+    """Folder of a table maintained from one source (stream output, checkpoint, versions)."""
     tag = hashlib.md5(source.encode()).hexdigest()[:10]
     return table_path(spark, f"streams/{name}-{tag}")
 

@@ -35,10 +35,20 @@ def test_odd_rows(spark, odd, job, sql):
 
 
 def test_upsert_is_idempotent(spark, sf):
+    first = jobs.step_log_upsert(spark, sf).collect()
+    again = jobs.step_log_upsert(spark, sf).collect()
+    assert sorted(first, key=repr) == sorted(again, key=repr)
+
+
+def test_upsert_merges_in_any_order(spark, odd):
+    """Merging the reports in two parts, newest part first, gives the one-shot result."""
     from graphloom.operators import steplog as sl
-    steps = jobs.step_log_upsert(spark, sf)
-    again = sl.merge_into(steps, steps.limit(0).withColumn("received_at", steps["logged_at"]))
-    assert again.exceptAll(steps).count() == 0 and steps.exceptAll(again).count() == 0
+    reports = spark.read.parquet(f"{odd}/step_log.parquet")
+    late = reports.where("step % 2 = 0")
+    early = reports.where("step % 2 = 1")
+    two_parts = sl.merge_into(sl.latest_reports(late), early).drop("received_at")
+    once = sl.upsert_steps(reports)
+    assert two_parts.exceptAll(once).count() == 0 and once.exceptAll(two_parts).count() == 0
 
 
 MORE = [
