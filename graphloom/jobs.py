@@ -97,6 +97,13 @@ def _graph(spark: SparkSession, data_dir: str, stable: bool = False) -> gr.Graph
     return gr.build_graph(_nodes(t), t.raw_edges(), *paths, validated=False)
 
 
+def _lazy_graph(spark: SparkSession, data_dir: str) -> gr.Graph:
+    """The prepared graph as a plan, for single-pass jobs that join no table on an edge endpoint."""
+    t = Tables(spark, data_dir)
+    nodes = _nodes(t)
+    return gr.Graph(nodes, gr.prepared_edges(ingest.kept_edges(t.raw_edges(), nodes), nodes))
+
+
 def prepare_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training graph's node and edge tables; returns the edges (src, dst, dup)."""
     return _graph(spark, data_dir, stable=True).edges
@@ -119,7 +126,7 @@ def preview_nodes(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
 
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node count, edge count, feature width and class count of the prepared graph."""
-    g = _graph(spark, data_dir)
+    g = _lazy_graph(spark, data_dir)
     rows = g.nodes.select(F.lit(1).alias("is_node"), F.size("features").alias("width"), "label",
                           F.lit(0).alias("is_edge"))
     rows = rows.unionByName(g.edges.select(F.lit(0).alias("is_node"), F.lit(None).cast("int").alias("width"),
@@ -130,7 +137,7 @@ def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """In- and out-degree of every node of the prepared graph."""
-    g = _graph(spark, data_dir)
+    g = _lazy_graph(spark, data_dir)
     return gr.degrees(g.edges, g.nodes)
 
 
@@ -501,7 +508,7 @@ def seed_batches(spark: SparkSession, data_dir: str, batch_size: int = 1024) ->
 
 def sample_neighbors(spark: SparkSession, data_dir: str, k: int = 25, seed: int = 42, epoch: int = 0) -> DataFrame:
     """Up to k uniformly drawn incoming edges of every node of the prepared graph."""
-    g = _graph(spark, data_dir)
+    g = _lazy_graph(spark, data_dir)
     return smp.sample_in_edges(g.edges, k, seed, epoch, 0)
 
 
@@ -553,7 +560,7 @@ def approx_batch_two_hop_size(spark: SparkSession, data_dir: str, batch_size: in
 
 def degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node count and min / median / max / mean in-degree of the prepared graph."""
-    return an.degree_profile(an.graph_degrees(_graph(spark, data_dir)))
+    return an.degree_profile(an.graph_degrees(_lazy_graph(spark, data_dir)))
 
 
 def top_hubs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -564,7 +571,7 @@ def top_hubs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile in-degree within a bounded rank error, and the exact maximum."""
-    return an.approx_degree_quantiles(an.graph_degrees(_graph(spark, data_dir)))
+    return an.approx_degree_quantiles(an.graph_degrees(_lazy_graph(spark, data_dir)))
 
 
 def label_homophily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -585,7 +592,7 @@ def one_way_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parallel_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node pairs joined by more than one edge in the prepared graph."""
-    return an.parallel_edges(_graph(spark, data_dir).edges)
+    return an.parallel_edges(_lazy_graph(spark, data_dir).edges)
 
 
 def isolated_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
