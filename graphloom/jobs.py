@@ -17,7 +17,7 @@ from graphloom.operators import batching as bt
 from graphloom.operators import checkpoints as ck
 from graphloom.operators import graph as gr
 from graphloom.functions import arrays
-from graphloom.functions.hashing import uniform
+from graphloom.functions.hashing import dropout
 from graphloom.operators import ingest, metrics, runs
 from graphloom.operators import sampling as smp
 from graphloom.operators import steplog as sl
@@ -121,7 +121,7 @@ def gather_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_nodes(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """The n validated nodes with the smallest ids."""
-    return _nodes(Tables(spark, data_dir)).orderBy("node_id").limit(n)
+    return bt.preview(_nodes(Tables(spark, data_dir)), "node_id", n)
 
 
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,10 +283,7 @@ def init_params(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) ->
 def apply_dropout(spark: SparkSession, data_dir: str, p: float = 0.5, seed: int = 42, epoch: int = 0) -> DataFrame:
     """Training dropout on node features: each value zeroed with probability p, else scaled by 1/(1-p)."""
     nodes = _nodes(Tables(spark, data_dir))
-    keep = 1.0 / (1.0 - p)
-    dropped = F.transform("features", lambda x, j: F.when(
-        uniform("feat", seed, epoch, F.col("node_id"), j) >= F.lit(p), x * F.lit(keep)).otherwise(F.lit(0.0)))
-    return nodes.select("node_id", dropped.alias("features"))
+    return nodes.select("node_id", dropout(F.col("features"), p, "feat", seed, epoch, F.col("node_id")).alias("features"))
 
 
 # ---------------------------------------------------------------- run settings and checkpoints

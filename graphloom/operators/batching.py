@@ -89,3 +89,8 @@ def seed_batches(seed_ids: DataFrame, batch_size: int = 1024) -> DataFrame:
     """(batch_id, pos, node_id): seeds in ascending node_id cut into consecutive batches."""
     numbered = dense_ordinal(seed_ids.select("node_id"), ["node_id"], "number")
     return with_batches(numbered, "number", batch_size).select("batch_id", "pos", "node_id")
+
+
+def preview(df: DataFrame, key: str, n: int = 8) -> DataFrame:
+    """The first ``n`` rows by ``key`` (a top-n: one bounded heap per partition)."""
+    return df.orderBy(key).limit(n)

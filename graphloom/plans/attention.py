@@ -74,6 +74,22 @@ def per_head(df: DataFrame, key: list[str], cols: list[str], n_heads: int, width
                            *[F.slice(F.col(c), F.col("head") * width + 1, width).alias(c) for c in cols])
 
 
+def concat_heads(per_head_rows: DataFrame, col: str) -> DataFrame:
+    """(node_id, head, v) -> (node_id, h): head vectors concatenated in head order.
+
+    A group is one node's K head rows, bounded by the head count.
+    """
+    g = per_head_rows.groupBy("node_id").agg(F.array_sort(F.collect_list(F.struct("head", col))).alias("hs"))
+    return g.select("node_id", F.flatten(F.col(f"hs.{col}")).alias("h"))
+
+
+def mean_heads(r: DataFrame, n_heads: int, width: int, col: str = "r") -> DataFrame:
+    """(node_id, logits): element-wise mean of a node's K head vectors (K*F layout)."""
+    mean = F.array(*[sum(F.col(col)[h * width + c] for h in range(n_heads)) / F.lit(float(n_heads))
+                     for c in range(width)])
+    return r.select("node_id", mean.alias("logits"))
+
+
 def edge_logits(graph: Graph, proj: DataFrame, slope: float) -> DataFrame:
     """(src, dst, dup, e array[K], _salt): the leaky attention logit of every edge and head.
 
@@ -197,8 +213,7 @@ def layer_output(graph: Graph, hidden: DataFrame, params: ParamSet, layer: int,
     r = residual(proj, shifted_messages(graph, proj, k, width, slope), k, width)
     if layer < shape.n_layers - 1:
         return r.select("node_id", arrays.elu(F.col("r")).alias("h"))
-    mean = F.array(*[sum(F.col("r")[h * width + c] for h in range(k)) / F.lit(float(k)) for c in range(width)])
-    return r.select("node_id", mean.alias("logits"))
+    return mean_heads(r, k, width)
 
 
 def infer_full(graph: Graph, params: ParamSet, slope: float, checkpoint: bool = True) -> DataFrame:

@@ -172,3 +172,42 @@ class Tables:
 
     def eval_reports(self) -> DataFrame:
         return read_eval_reports(self.spark, self.path("eval_reports"))
+
+
+def node_column_names(n_features: int) -> list[str]:
+    """Positional names of a node row: node_id, feat_1..feat_D, label, three masks."""
+    return ["node_id", *feature_names(n_features), "label", *MASK_COLUMNS]
+
+
+def name_columns(df: DataFrame, n_features: int) -> DataFrame:
+    """Name a positional node table's columns; a wrong column count raises."""
+    names = node_column_names(n_features)
+    if len(df.columns) != len(names):
+        raise ValueError(f"expected {len(names)} columns for {n_features} features, found {len(df.columns)}")
+    return df.toDF(*names)
+
+
+# The value types a model input may have; anything else is rejected before a job starts.
+MODEL_TYPES = {
+    "double": T.DoubleType(), "float": T.FloatType(), "long": T.LongType(),
+    "int": T.IntegerType(), "byte": T.ByteType(), "boolean": T.BooleanType(),
+}
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns to model types (double, float, long, int, byte, boolean).
+
+    Unknown type names and source columns of other kinds (strings excepted, so
+    text files can be typed) raise instead of producing nulls later.
+    """
+    bad = {c: t for c, t in types.items() if t not in MODEL_TYPES}
+    if bad:
+        raise ValueError(f"unsupported model types: {bad}")
+    missing = [c for c in types if c not in df.columns]
+    if missing:
+        raise ValueError(f"no such columns: {missing}")
+    allowed = (T.NumericType, T.BooleanType, T.StringType)
+    wrong = [f.name for f in df.schema.fields if f.name in types and not isinstance(f.dataType, allowed)]
+    if wrong:
+        raise ValueError(f"columns of an unsupported kind: {wrong}")
+    return df.select(*[F.col(c).cast(MODEL_TYPES[types[c]]).alias(c) if c in types else F.col(c) for c in df.columns])

@@ -80,3 +80,30 @@ def test_invalid_layer_settings(spark):
     assert got[3] == (False, "bad_fan_out", None)
     assert got[4] == (False, "bad_setting", [5, 7])
     assert got[5] == (False, "bad_fan_out", None)
+
+
+def test_name_and_cast_columns(spark):
+    from graphloom.sources.tables import cast_columns, name_columns
+    df = spark.createDataFrame([(1, 0.5, 1.5, 2, "1", "0", " true")], "a int, b double, c double, d int, e string, "
+                                                                     "f string, g string")
+    named = name_columns(df, 2)
+    assert named.columns == ["node_id", "feat_1", "feat_2", "label", "train_mask", "val_mask", "test_mask"]
+    with pytest.raises(ValueError):
+        name_columns(df, 3)
+    typed = cast_columns(named, {"node_id": "long", "feat_1": "float", "label": "byte"})
+    assert [f.dataType.simpleString() for f in typed.schema.fields[:4]] == ["bigint", "float", "double", "tinyint"]
+    with pytest.raises(ValueError):
+        cast_columns(named, {"label": "string"})
+
+
+def test_concat_and_mean_heads(spark):
+    rows = spark.createDataFrame([(1, 1, [3.0, 4.0]), (1, 0, [1.0, 2.0])], "node_id long, head int, v array<double>")
+    assert att.concat_heads(rows, "v").first()["h"] == [1.0, 2.0, 3.0, 4.0]
+    r = spark.createDataFrame([(1, [1.0, 2.0, 3.0, 4.0])], "node_id long, r array<double>")
+    assert att.mean_heads(r, 2, 2).first()["logits"] == [2.0, 3.0]
+
+
+def test_accuracy_by_group(spark):
+    df = spark.createDataFrame([("a", 1, 1), ("a", 0, 1), ("b", 2, 2)], "g string, prediction int, label int")
+    got = {r["g"]: (r["n"], r["correct"], r["accuracy"]) for r in metrics.accuracy(df, ["g"]).collect()}
+    assert got == {"a": (2, 1, 0.5), "b": (1, 1, 1.0)}

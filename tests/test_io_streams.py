@@ -108,3 +108,12 @@ def test_stream_resumes_with_new_files(spark, odd, stream, batch, table):
     got = stream(spark, d)
     want = batch(spark, odd)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_inferred_csv_types(spark):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(d, "n.csv"), "w") as f:
+        f.write("1,0.5,0.25,3,1,0,1\n2,1.5,2.0,1,0,1,0\n")
+    df = csv.read_node_csv(spark, d, n_features=2, infer=True)
+    assert df.columns[:3] == ["node_id", "feat_1", "feat_2"] and df.count() == 2
+    assert dict(df.dtypes)["feat_1"] == "double"
