@@ -12,7 +12,8 @@ from graphloom.operators import ingest
 from graphloom.operators import steplog as sl
 from graphloom.session import table_path, write_table
 from graphloom.sources.tables import EVAL_REPORTS_SCHEMA, RAW_EDGE_SCHEMA, STEP_LOG_SCHEMA, Tables
-from graphloom.streaming.runner import read_latest, run_available, write_version
+from graphloom.streaming.runner import (bucket_versions, read_buckets, read_latest, run_available, write_buckets,
+                                        write_version)
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
@@ -21,9 +22,12 @@ def stream_root(spark: SparkSession, name: str, source: str) -> str:
     return table_path(spark, f"streams/{name}-{tag}")
 
 
+MAX_FILES_PER_TRIGGER = 64
+
+
 def _read_stream(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """Stream the parquet files at ``path`` (a folder of arriving files, or one file)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
     # A glob lets the file source take a single file as well as a folder of files.
     return reader.parquet(path.rstrip("/") + "*")
 
@@ -67,52 +71,74 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STEP_OUT = T.StructType([f for f in STEP_LOG_SCHEMA.fields if f.name != "received_at"])
 
+TRAINING_LOG_OUT = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("worker_id", T.IntegerType()),
+    T.StructField("epoch_no", T.IntegerType()), T.StructField("step", T.IntegerType()),
+    T.StructField("loss", T.DoubleType()), T.StructField("batch_acc", T.DoubleType()),
+    T.StructField("seeds_per_sec", T.DoubleType())])
+
+N_BUCKETS = 32
+
+
+def _bucket(df: DataFrame) -> DataFrame:
+    """Bucket of a step row: by (run, worker, epoch), the groups the training report is computed over."""
+    return df.withColumn("b", F.pmod(F.xxhash64("run_id", "worker_id", "epoch"), F.lit(N_BUCKETS)).cast("int"))
+
 
-def _upserted_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Streaming upsert: per step key, the report with the latest (logged_at, received_at).
+def _changed_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Per step key, the latest report so far; update mode emits only keys a batch changed.
 
     A stateful aggregation with no watermark, so late reports are never
     dropped; the state store holds one row per key and is checkpointed.
     """
-    return sl.upsert_steps(_read_stream(spark, STEP_LOG_SCHEMA, path))
+    return sl.latest_reports(_read_stream(spark, STEP_LOG_SCHEMA, path))
 
 
-def stream_step_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the step table current while reports stream in; returns the final table."""
+def _maintain_steps(spark: SparkSession, data_dir: str, with_report: bool) -> str:
+    """Run the step stream; each trigger rewrites only the buckets its changed keys fall in."""
     t = Tables(spark, data_dir)
-    root = stream_root(spark, "step_log_upsert", t.path("step_log"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, f"{root}/table", batch_id)
-
-    run_available(_upserted_stream(spark, t.path("step_log")).writeStream.outputMode("complete").foreachBatch(sink),
+    root = stream_root(spark, "step_tables", t.path("step_log"))
+    steps_root, report_root = f"{root}/steps", f"{root}/training_log"
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        changed = _bucket(changed).cache()
+        touched = sorted(r[0] for r in changed.select("b").distinct().collect())
+        if touched:
+            current = bucket_versions(spark, steps_root, below=batch_id)
+            old = read_buckets(spark, [current[b] for b in touched if b in current],
+                               STEP_LOG_SCHEMA).withColumn("b", F.lit(0))
+            merged = _bucket(sl.merge_into(old.drop("b"), changed.drop("b")))
+            merged = merged.where(F.col("b").isin(touched)).cache()
+            write_buckets(merged, steps_root, batch_id)
+            if with_report:
+                report = sl.training_log(merged.drop("received_at")).withColumn(
+                    "b", F.pmod(F.xxhash64("run_id", "worker_id", F.col("epoch_no") - 1), F.lit(N_BUCKETS)).cast("int"))
+                write_buckets(report, report_root, batch_id)
+            merged.unpersist()
+        changed.unpersist()
+
+    run_available(_changed_reports(spark, t.path("step_log")).writeStream.outputMode("update").foreachBatch(sink),
                   f"{root}/_checkpoint")
-    return read_latest(spark, f"{root}/table", STEP_OUT)
+    return root
 
 
-TRAINING_LOG_OUT = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("worker_id", T.IntegerType()),
-    T.StructField("epoch_no", T.IntegerType()), T.StructField("step", T.IntegerType()),
-    T.StructField("loss", T.DoubleType()), T.StructField("batch_acc", T.DoubleType()),
-    T.StructField("seeds_per_sec", T.DoubleType())])
+def stream_step_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the step table current while reports stream in; returns the final table."""
+    root = _maintain_steps(spark, data_dir, with_report=True)
+    paths = list(bucket_versions(spark, f"{root}/steps").values())
+    return read_buckets(spark, paths, STEP_LOG_SCHEMA).select(*[f.name for f in STEP_OUT.fields])
 
 
 def stream_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the every-20th-step report while reports stream in.
 
-    Each trigger recomputes the report from the current step table, so a
-    late or re-logged step updates every reported step whose running mean it
-    enters.
+    A trigger recomputes the report only for the (run, worker, epoch) buckets
+    its reports touched, so a late or re-logged step updates every reported
+    step whose running mean it enters.
     """
-    t = Tables(spark, data_dir)
-    root = stream_root(spark, "training_log", t.path("step_log"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_version(sl.training_log(batch), f"{root}/table", batch_id)
-
-    run_available(_upserted_stream(spark, t.path("step_log")).writeStream.outputMode("complete").foreachBatch(sink),
-                  f"{root}/_checkpoint")
-    return read_latest(spark, f"{root}/table", TRAINING_LOG_OUT)
+    root = _maintain_steps(spark, data_dir, with_report=True)
+    paths = list(bucket_versions(spark, f"{root}/training_log").values())
+    return read_buckets(spark, paths, TRAINING_LOG_OUT).select(*[f.name for f in TRAINING_LOG_OUT.fields])
 
 
 METRICS_OUT = T.StructType([

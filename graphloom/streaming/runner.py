@@ -31,3 +31,48 @@ def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{versions[-1]}")
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def bucket_versions(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
+    """{bucket: folder of its newest complete version}, versions below ``below`` only when given.
+
+    Layout: ``root/v=<batch>/b=<bucket>/``; a version folder counts once its
+    ``_SUCCESS`` marker exists.
+    """
+    jvm, path, fs = _fs(spark, root)
+    latest: dict[int, tuple[int, str]] = {}
+    if not fs.exists(path):
+        return {}
+    for vs in fs.listStatus(path):
+        name = vs.getPath().getName()
+        if not (vs.isDirectory() and name.startswith("v=")):
+            continue
+        v = int(name[2:])
+        if below is not None and v >= below:
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(vs.getPath(), "_SUCCESS")):
+            continue
+        for bs in fs.listStatus(vs.getPath()):
+            bname = bs.getPath().getName()
+            if bs.isDirectory() and bname.startswith("b="):
+                b = int(bname[2:])
+                if b not in latest or latest[b][0] < v:
+                    latest[b] = (v, bs.getPath().toString())
+    return {b: p for b, (_, p) in latest.items()}
+
+
+def read_buckets(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_buckets(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write the rewritten buckets of one micro-batch as version ``batch_id`` (a replay overwrites it)."""
+    df.write.mode("overwrite").partitionBy("b").parquet(f"{root}/v={batch_id:012d}")
