@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,17 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Every intermediate table this package writes goes below it, so it must be a
-    location that all executors can reach (HDFS, object store, shared mount).
+    Every intermediate table this package writes goes below it, so on a
+    cluster it must be a location all executors can reach (HDFS, object
+    store, shared mount) and an unset value is an error.  A local-mode session
+    without the setting gets a fresh folder of its own.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="graphloom-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
