@@ -748,3 +748,19 @@ def train_epoch(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) ->
     start = (s // per_epoch) * per_epoch
     state = tr.train(g, tr.TrainState(params, start, []), cfg, start + per_epoch)
     return spark.createDataFrame(state.log, tr.LOG_SCHEMA)
+
+
+# ---------------------------------------------------------------- further reports
+
+def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes per in-degree value of the prepared graph."""
+    return an.degree_histogram(an.graph_degrees(_lazy_graph(spark, data_dir)))
+
+
+def confusion_counts(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
+    """Per split, how many nodes of each true class a saved model predicts as each class."""
+    t = Tables(spark, data_dir)
+    settings, params, _ = load_checkpoint(t, run_id)
+    g = _graph(spark, data_dir)
+    preds = att.predict(att.infer_full(g, params, settings["negative_slope"]))
+    return metrics.confusion_counts(preds, g.nodes)

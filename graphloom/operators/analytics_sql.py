@@ -81,3 +81,6 @@ per AS (SELECT s.split, count(*) AS n, count(*) FILTER (WHERE p.prediction = s.l
 SELECT names.split, coalesce(n, 0)::BIGINT AS n, coalesce(correct, 0)::BIGINT AS correct,
        CASE WHEN n > 0 THEN correct::DOUBLE / n END AS accuracy
 FROM names LEFT JOIN per USING (split)"""
+
+DEGREE_HISTOGRAM = GRAPH_PREFIX + DEGREES_CTE + """
+SELECT in_degree::BIGINT AS in_degree, count(*)::BIGINT AS n_nodes FROM degrees GROUP BY in_degree"""

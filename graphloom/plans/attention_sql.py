@@ -122,3 +122,7 @@ SPLIT_NLL = PREFIX + """,
 per AS (SELECT s.split, count(*) AS n, avg(-p.log_probs[s.label + 1]) AS loss
         FROM splits s JOIN scored p USING (node_id) GROUP BY s.split)
 SELECT names.split, coalesce(n, 0)::BIGINT AS n, loss FROM names LEFT JOIN per USING (split) ORDER BY o"""
+
+CONFUSION_COUNTS = PREFIX + """
+SELECT s.split, s.label, p.prediction, count(*)::BIGINT AS n
+FROM splits s JOIN scored p USING (node_id) GROUP BY s.split, s.label, p.prediction"""

@@ -22,6 +22,7 @@ CASES = [
     (jobs.gather_features, b.BLOCK_FEATURES),
     (jobs.batch_two_hop_size, b.TWO_HOP_SIZES),
     (jobs.degree_profile, a.DEGREE_PROFILE),
+    (jobs.degree_histogram, a.DEGREE_HISTOGRAM),
     (jobs.top_hubs, a.TOP_HUBS),
     (jobs.label_homophily, a.LABEL_HOMOPHILY),
     (jobs.same_label_graph, a.SAME_LABEL_EDGES),

@@ -21,6 +21,7 @@ CASES = [
     (jobs.score_nodes, a.NODE_PREDICTIONS),
     (jobs.evaluate_checkpoint, a.SPLIT_ACCURACY),
     (jobs.nll_loss, a.SPLIT_NLL),
+    (jobs.confusion_counts, a.CONFUSION_COUNTS),
 ]
 
 
