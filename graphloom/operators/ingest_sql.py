@@ -93,3 +93,4 @@ FROM kept k"""
 
 RAW_NODE_ROWS = "SELECT * FROM node_feats"
 RAW_EDGE_ROWS = "SELECT src_node_id AS src, dst_node_id AS dst FROM edge_list"
+REJECTED_EDGE_ROWS = GRAPH_PREFIX + "\nSELECT src, dst, reason FROM rejected_edges"
