@@ -398,28 +398,28 @@ def _next_version(spark: SparkSession, root: str) -> int:
     return 1 + max([int(n[2:]) for n in names if n.startswith("v=")], default=-1)
 
 
-def _steps(spark, data_dir):
-    return sl.upsert_steps(Tables(spark, data_dir).step_log())
+def _steps(spark, data_dir, values):
+    return sl.upsert_steps(Tables(spark, data_dir).step_log(), values)
 
 
 def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 20th step of each epoch with loss, batch accuracy and running throughput."""
-    return sl.training_log(_steps(spark, data_dir))
+    return sl.training_log(_steps(spark, data_dir, ["n_seeds", "loss", "n_correct", "step_seconds"]))
 
 
 def epoch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training accuracy per run and epoch."""
-    return sl.epoch_accuracy(_steps(spark, data_dir))
+    return sl.epoch_accuracy(_steps(spark, data_dir, ["n_seeds", "n_correct"]))
 
 
 def epoch_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed-weighted mean training loss per run and epoch."""
-    return sl.epoch_loss_curve(_steps(spark, data_dir))
+    return sl.epoch_loss_curve(_steps(spark, data_dir, ["n_seeds", "loss"]))
 
 
 def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeds per second per run, with and without sampling time, after warm-up."""
-    return sl.throughput_summary(_steps(spark, data_dir))
+    return sl.throughput_summary(_steps(spark, data_dir, ["n_seeds", "step_seconds", "sample_seconds", "gpu_mem_mb"]))
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,7 +431,7 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per configured run: validity, progress, final loss, held-out accuracy and restart point."""
     t = Tables(spark, data_dir)
     valid = runs.validate_run_config(t.run_config()).select("run_id", "valid")
-    steps = _steps(spark, data_dir)
+    steps = _steps(spark, data_dir, ["n_seeds", "loss"])
     prog = steps.groupBy("run_id").agg(F.countDistinct("worker_id").alias("n_workers"),
                                        F.max("epoch").alias("last_epoch"))
     curve = sl.epoch_loss_curve(steps).select("run_id", F.col("epoch").alias("last_epoch"),
