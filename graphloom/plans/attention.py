@@ -35,8 +35,12 @@ from graphloom.session import materialize
 PROJECTION_SCHEMA = "zs array<double>, zd array<double>, res array<double>, el array<double>, er array<double>"
 
 
-def projection_udf(layer_params: dict, n_heads: int, width: int):
-    """Arrow-batched projection of ``h`` into zs, zd, res, el, er for one layer."""
+def projection_udf(layer_params: dict, n_heads: int, width: int, keep_zd: bool = True):
+    """Arrow-batched projection of ``h`` into zs, zd, res, el, er for one layer.
+
+    Without ``keep_zd`` the zd column is left empty: the layer plan needs only
+    er = a_dst·zd, and a wide zd per node is the largest column it would store.
+    """
     w_src = np.ascontiguousarray(layer_params["w_src"])
     w_dst = np.ascontiguousarray(layer_params["w_dst"])
     w_res = np.ascontiguousarray(layer_params["w_res"])
@@ -54,16 +58,18 @@ def projection_udf(layer_params: dict, n_heads: int, width: int):
         res = x @ w_res + bias
         el = np.einsum("nkf,kf->nk", zs.reshape(n, n_heads, width), a_src)
         er = np.einsum("nkf,kf->nk", zd.reshape(n, n_heads, width), a_dst)
-        return pd.DataFrame({"zs": list(zs), "zd": list(zd), "res": list(res), "el": list(el), "er": list(er)})
+        return pd.DataFrame({"zs": list(zs), "zd": list(zd) if keep_zd else [None] * n, "res": list(res),
+                             "el": list(el), "er": list(er)})
 
     return project
 
 
 def project_nodes(hidden: DataFrame, layer_params: dict, n_heads: int, width: int,
-                  col: str = "h") -> DataFrame:
+                  col: str = "h", keep_zd: bool = True) -> DataFrame:
     """(node_id, h) -> (node_id, zs, zd, res, el, er); a narrow, shuffle-free stage."""
-    proj = projection_udf(layer_params, n_heads, width)
-    return hidden.select("node_id", proj(F.col(col)).alias("p")).select("node_id", "p.*")
+    proj = projection_udf(layer_params, n_heads, width, keep_zd)
+    out = hidden.select("node_id", proj(F.col(col)).alias("p")).select("node_id", "p.*")
+    return out if keep_zd else out.drop("zd")
 
 
 def per_head(df: DataFrame, key: list[str], cols: list[str], n_heads: int, width: int) -> DataFrame:
@@ -207,7 +213,7 @@ def layer_output(graph: Graph, hidden: DataFrame, params: ParamSet, layer: int,
     """
     shape = params.shape
     k, width = shape.n_heads, shape.width(layer)
-    proj = project_nodes(hidden, params.layer(layer), k, width)
+    proj = project_nodes(hidden, params.layer(layer), k, width, keep_zd=False)
     if checkpoint:
         proj = materialize(proj, f"proj-{layer}")
     r = residual(proj, shifted_messages(graph, proj, k, width, slope), k, width)
