@@ -663,14 +663,20 @@ def _score_and_report(spark, graph, params: ParamSet, slope: float, name: str) -
 def train_gat(spark: SparkSession, data_dir: str, run_id: int = TRAINED_RUN) -> DataFrame:
     """Train a run's attention model from fresh weights on sampled blocks, then report accuracy per split.
 
-    Writes one log row per step, the final weights and optimizer state as a
-    complete checkpoint, and predictions for every node.
+    Writes a checkpoint after every epoch (a stopped run restarts from it),
+    one log row per step, the final weights and optimizer state as a complete
+    checkpoint, and predictions for every node.
     """
     t = Tables(spark, data_dir)
     settings = runs.run_settings(t.run_config(), run_id)
     g = _graph(spark, data_dir)
     shape = _shape_from_data(g.nodes, settings)
-    state = tr.train(g, tr.TrainState(_fresh_params(spark, shape, settings["seed"]), 0, []), _train_config(settings))
+
+    def save(done: tr.TrainState) -> None:
+        _write_checkpoint(spark, run_id, done.step, done.params)
+
+    state = tr.train(g, tr.TrainState(_fresh_params(spark, shape, settings["seed"]), 0, []), _train_config(settings),
+                     on_epoch_end=save)
     _write_log(spark, run_id, state.log, append=False)
     _write_checkpoint(spark, run_id, state.step, state.params)
     return _score_and_report(spark, g, state.params, settings["negative_slope"], f"predictions_run_{run_id}")
