@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.functions import arrays
+from graphloom.functions.hashing import dropout
 from graphloom.operators import analytics as an
 from graphloom.operators import batching as bt
 from graphloom.operators import checkpoints as ck
 from graphloom.operators import graph as gr
-from graphloom.functions import arrays
-from graphloom.functions.hashing import dropout
 from graphloom.operators import ingest, metrics, runs
 from graphloom.operators import sampling as smp
 from graphloom.operators import steplog as sl
@@ -34,12 +34,12 @@ SCORED_RUN = 103         # the run whose saved checkpoint the scoring jobs load
 
 # ---------------------------------------------------------------- ingest
 
-def _checks(t: Tables) -> DataFrame:
+def _node_checks(t: Tables) -> DataFrame:
     return ingest.node_checks(t.raw_nodes(), t.n_features)
 
 
 def _nodes(t: Tables) -> DataFrame:
-    return ingest.kept_nodes(_checks(t))
+    return ingest.kept_nodes(_node_checks(t))
 
 
 def _kept_edges(t: Tables, nodes: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def _kept_edges(t: Tables, nodes: DataFrame) -> DataFrame:
 def ingest_nodes(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Validate raw node rows and write the typed node table (rejects go to a quarantine table)."""
     t = Tables(spark, data_dir, n_features)
-    checks = _checks(t).cache()
+    checks = _node_checks(t).cache()
     write_table(ingest.rejected_nodes(checks), table_path(spark, "nodes_quarantine"))
     out = write_table(ingest.kept_nodes(checks), table_path(spark, "nodes"))
     checks.unpersist()
@@ -58,7 +58,7 @@ def ingest_nodes(spark: SparkSession, data_dir: str, n_features: int = N_FEATURE
 
 def validate_nodes(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Every rejected node id with the first rule it breaks and its input row count."""
-    return ingest.rejected_nodes(_checks(Tables(spark, data_dir, n_features)))
+    return ingest.rejected_nodes(_node_checks(Tables(spark, data_dir, n_features)))
 
 
 def ingest_edges(spark: SparkSession, data_dir: str) -> DataFrame:
