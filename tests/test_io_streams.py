@@ -117,3 +117,12 @@ def test_inferred_csv_types(spark):
     df = csv.read_node_csv(spark, d, n_features=2, infer=True)
     assert df.columns[:3] == ["node_id", "feat_1", "feat_2"] and df.count() == 2
     assert dict(df.dtypes)["feat_1"] == "double"
+
+
+@pytest.mark.parametrize("text", ["1,2\n3,4,5\n", "1,2\n3\n", "1,2\n3,x\n"])
+def test_malformed_edge_csv_fails_even_for_counts(spark, text):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(d, "e.csv"), "w") as f:
+        f.write(text)
+    with pytest.raises(Exception):
+        csv.read_edge_csv(spark, d).count()
