@@ -330,7 +330,11 @@ def adam_step(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> D
         raise ValueError(f"run {run_id} has no complete checkpoint")
     step = latest["ckpt_step"] + 1
     state = ck.latest_tensors(t.model_ckpt(), t.run_config()).where(F.col("run_id") == run_id)
-    grads = ck.average_gradients(t.worker_grads().where((F.col("run_id") == run_id) & (F.col("step") == step)))
+    grads = materialize(ck.average_gradients(
+        t.worker_grads().where((F.col("run_id") == run_id) & (F.col("step") == step))), "adam-grads")
+    missing = state.join(grads, ["run_id", "layer", "name"], "left_anti").select("layer", "name").take(1)
+    if missing:
+        raise ValueError(f"step {step} of run {run_id} has no gradient for tensor {tuple(missing[0])}")
     return ck.adam_update(state, grads, step, settings["lr"])
 
 
