@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from graphloom.llm.words import LOWER, WHITE_SPACE, hash_spans, text_bytes
+from graphloom.llm.words import LOWER, WHITE_SPACE, KeyTable, hash_spans, text_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_KNOWN = 1 << 21  # pieces a worker remembers; later ones are encoded when met
@@ -25,44 +25,6 @@ def tokenizer_json(folder: str | None = None) -> str:
         return f.read()
 
 
-class PieceTable:
-    """Hash table from 64-bit keys to row numbers, for whole arrays of keys."""
-
-    def __init__(self, capacity: int = 1 << 16):
-        self.slots = np.full(capacity * 4, -1, np.int32)
-        self.keys = np.zeros(capacity, np.uint64)
-        self.size, self.shift = 0, np.uint64(64 - int(capacity * 4 - 1).bit_length())
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key, or -1."""
-        slot = (keys >> self.shift).astype(np.int64)
-        row = self.slots[slot]
-        open_ = np.flatnonzero((row >= 0) & (self.keys[row] != keys))
-        while len(open_):
-            slot[open_] = (slot[open_] + 1) % len(self.slots)
-            row[open_] = got = self.slots[slot[open_]]
-            open_ = open_[(got >= 0) & (self.keys[got] != keys[open_])]
-        return row
-
-    def add(self, keys: np.ndarray) -> None:
-        """Append distinct new keys as the next rows."""
-        if self.size + len(keys) > len(self.keys):
-            old, capacity = self.keys[:self.size], len(self.keys)
-            while capacity < self.size + len(keys):
-                capacity *= 2
-            self.__init__(capacity)
-            self.add(old)
-        rows = np.arange(self.size, self.size + len(keys))
-        self.keys[rows] = keys
-        self.size += len(keys)
-        slot = (keys >> self.shift).astype(np.int64)
-        while len(rows):
-            free = self.slots[slot] < 0
-            self.slots[slot[free]] = rows[free]
-            left = self.slots[slot] != rows
-            rows, slot = rows[left], (slot[left] + 1) % len(self.slots)
-
-
 def cut_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lower-cased bytes, start and end of each piece, and the first piece of each text.
 
@@ -101,7 +63,7 @@ class TextEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.table, self.first, self.ids = PieceTable(), np.zeros(1, np.int64), np.zeros(0, np.uint16)
+        self.table, self.first, self.ids = KeyTable(), np.zeros(1, np.int64), np.zeros(0, np.uint16)
 
     @classmethod
     def of(cls, definition: str) -> TextEncoder:
