@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.batches import map_texts
+from graphloom.llm.batches import BATCH_BYTES, map_texts, pieces
 from graphloom.llm.components import components
+from graphloom.llm.key_filter import key_filter, passing
 from graphloom.llm.prob_minhash import probability_jaccard, signatures, weighted_shingles
 from graphloom.llm.words import PUNCTUATION, mix, split_words
 from graphloom.session import materialize
@@ -144,6 +145,21 @@ def compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], names=["a", "b"])
 
 
+def member_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Shingles of the documents that share a bucket, and of few others."""
+    held = docs.sparkSession.sparkContext.broadcast(key_filter(members, F.xxhash64("rep")))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = batch.filter(pa.array(passing(batch.column(0).to_numpy(), held.value)))
+            for part in pieces(chosen, 2, BATCH_BYTES):
+                made = shingle_bytes(part.column(2))
+                yield pa.RecordBatch.from_arrays([part.column(1), *made.values()], names=["rep", *made])
+
+    return docs.select(F.xxhash64("doc_id"), "doc_id", "text").mapInArrow(
+        read, "rep bigint, shingles binary, counts binary")
+
+
 def link_members(members: DataFrame, shingles: DataFrame) -> DataFrame:
     """Verified links among the rows (``bucket``, ``block``, ``rep``) of each block."""
     rows = members.join(shingles, "rep").select("bucket", "block", "rep", "shingles", "counts")
@@ -175,10 +191,7 @@ def group_near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     # The first part of a split bucket goes to all its parts.
     placed = members.withColumn("own", block_of).withColumn("block", F.explode(F.expr(
         "if(own = 0, sequence(0, blocks - 1), array(own))")))
-    wanted = members.select(F.col("rep").alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
-    shingles = map_texts(texts, "text", shingle_bytes, "shingles binary, counts binary", ["doc_id"])
-    shingles = shingles.withColumnRenamed("doc_id", "rep")
+    shingles = member_shingles(docs, members)
     split = members.where("blocks > 1")
     if split.isEmpty():
         links = materialize(link_members(placed, shingles), "near-links")

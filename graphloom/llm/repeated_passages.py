@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.batches import map_texts, pieces
 from graphloom.llm.fm_index import FMIndex
+from graphloom.llm.key_filter import key_filter, passing
 from graphloom.llm.near_duplicates import grouped
 from graphloom.llm.words import WHITE_SPACE, hash_spans, split_words, window_hashes
 from graphloom.session import materialize
@@ -26,7 +27,6 @@ from graphloom.session import materialize
 WINDOW = 35
 GRAM = 8
 LONGEST = 64  # windows in a slice
-FILTER_BITS = 27  # the filter of repeated anchors takes 16 MB, whatever the corpus
 SHARD_WORDS = 1 << 18
 TO_SPACE = bytes(32 if c in WHITE_SPACE else c for c in range(256))
 
@@ -80,21 +80,6 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n")).where("n > 1").select("anchor")
 
 
-def anchor_filter(anchors: DataFrame) -> np.ndarray:
-    """One bit per anchor, by its lowest bits; a chance hit costs work but no correctness."""
-    bit = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    rows = anchors.select(F.shiftright(bit, 6).alias("word"), F.expr(
-        f"shiftleft(1L, int(anchor & 63))").alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    filter_ = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    filter_[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return filter_
-
-
-def passing(anchor: np.ndarray, filter_: np.ndarray) -> np.ndarray:
-    low = anchor.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
-    return (filter_[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63))) & np.uint64(1) != 0
-
-
 def repeated_stretches(texts: pa.Array, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Slice number, first and last word (exclusive) of stretches whose every window occurs twice or more.
 
@@ -172,7 +157,7 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Spans of words to remove: doc_id, text_hash, and ``spans`` of ``low`` to ``high`` (exclusive)."""
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    filter_ = docs.sparkSession.sparkContext.broadcast(anchor_filter(repeated_anchors(docs)))
+    filter_ = docs.sparkSession.sparkContext.broadcast(key_filter(repeated_anchors(docs), F.col("anchor")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def chosen(texts: pa.Array) -> dict[str, np.ndarray]:
