@@ -28,7 +28,6 @@ from graphloom.plans.model import init_params as _init_params
 from graphloom.session import materialize, table_path, write_table
 from graphloom.sources.tables import Tables
 
-N_FEATURES = 24          # feature columns of the node table
 SCORED_RUN = 103         # the run whose saved checkpoint the scoring jobs load
 
 
@@ -46,17 +45,17 @@ def _kept_edges(t: Tables, nodes: DataFrame) -> DataFrame:
     return ingest.kept_edges(t.raw_edges(), nodes)
 
 
-def ingest_nodes(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
+def ingest_nodes(spark: SparkSession, data_dir: str, n_features: int | None = None) -> DataFrame:
     """Validate raw node rows and write the typed node table (rejects go to a quarantine table)."""
     t = Tables(spark, data_dir, n_features)
     checks = _node_checks(t).cache()
-    write_table(ingest.rejected_nodes(checks), table_path(spark, "nodes_quarantine"))
+    write_table(ingest.rejected_node_rows(t.raw_nodes(), checks), table_path(spark, "nodes_quarantine"))
     out = write_table(ingest.kept_nodes(checks), table_path(spark, "nodes"))
     checks.unpersist()
     return out
 
 
-def validate_nodes(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
+def validate_nodes(spark: SparkSession, data_dir: str, n_features: int | None = None) -> DataFrame:
     """Every rejected node id with the first rule it breaks and its input row count."""
     return ingest.rejected_nodes(_node_checks(Tables(spark, data_dir, n_features)))
 
@@ -748,15 +747,14 @@ def forward_sampled(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN
 
 
 def train_epoch(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
-    """One pass over the training seeds from a run's latest checkpoint; one log row per step."""
+    """As many steps as one pass over the training seeds takes, from a run's latest checkpoint on; one log row per step."""
     t = Tables(spark, data_dir)
     settings, params, s = load_checkpoint(t, run_id)
     g = _graph(spark, data_dir)
     cfg = _train_config(settings)
     _, n_batches = tr.training_seeds(g, cfg.batch_size)
     per_epoch = tr.steps_per_epoch(n_batches, cfg.batches_per_step)
-    start = (s // per_epoch) * per_epoch
-    state = tr.train(g, tr.TrainState(params, start, []), cfg, start + per_epoch)
+    state = tr.train(g, tr.TrainState(params, s, []), cfg, s + per_epoch)
     return spark.createDataFrame(state.log, tr.LOG_SCHEMA)
 
 

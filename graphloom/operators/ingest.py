@@ -53,7 +53,8 @@ def node_checks(raw: DataFrame, n_features: int) -> DataFrame:
     any_mask = F.col("train_mask") | F.col("val_mask") | F.col("test_mask")
     rows = parsed.select(
         *NODE_COLUMNS,
-        F.xxhash64(*NODE_COLUMNS).alias("row_hash"),
+        # The hash skips nulls, so it also takes where they are.
+        F.xxhash64(*NODE_COLUMNS, F.transform("features", lambda x: x.isNull())).alias("row_hash"),
         _bad_feature(F.col("features")).alias("row_bad_feature"),
         ((F.col("label") < 0) | (F.col("label").isNull() & any_mask)).alias("row_bad_label"),
     )
@@ -84,6 +85,13 @@ def rejected_nodes(checks: DataFrame) -> DataFrame:
     return checks.where(F.col("reason").isNotNull()).select("node_id", "reason", F.col("n_rows").cast("long"))
 
 
+def rejected_node_rows(raw: DataFrame, checks: DataFrame) -> DataFrame:
+    """The raw rows of every rejected node id as they were read, with the reason."""
+    reasons = checks.where(F.col("reason").isNotNull() & F.col("node_id").isNotNull()).select("node_id", "reason")
+    return raw.join(reasons, "node_id").unionByName(
+        raw.where(F.col("node_id").isNull()).withColumn("reason", F.lit("null_id")))
+
+
 def _endpoint_flags(raw_edges: DataFrame, node_ids: DataFrame) -> DataFrame:
     """Raw edges with ``src_ok`` / ``dst_ok``: the endpoint names a kept node.
 

@@ -40,9 +40,25 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/graphloom/tables/{name}"
 
 
+_scratch: list[str] = []  # locations this process made up and may delete
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique location for an intermediate result of one run."""
-    return f"{shared_dir(spark)}/graphloom/scratch/{name}-{uuid.uuid4().hex}"
+    """A fresh, unique location for an intermediate result of one run; ``clear_scratch`` deletes it."""
+    path = f"{shared_dir(spark)}/graphloom/scratch/{name}-{uuid.uuid4().hex}"
+    _scratch.append(path)
+    return path
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process has written.
+
+    Call it once the results that were built on them are written or no longer needed.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _scratch:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_scratch.pop())
+        path.getFileSystem(conf).delete(path, True)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

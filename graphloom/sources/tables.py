@@ -141,13 +141,31 @@ def read_eval_reports(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, EVAL_REPORTS_SCHEMA, path)
 
 
+def feature_width(columns: list[str]) -> int:
+    """How many features a node table has; a gap in feat_1, feat_2... raises."""
+    found = {int(c[5:]) for c in columns if c.startswith("feat_") and c[5:].isdigit()}
+    missing = sorted(set(range(1, max(found, default=1) + 1)) - found)
+    if missing:
+        raise ValueError(f"the node table lacks the feature columns {', '.join(f'feat_{i}' for i in missing)}")
+    return len(found)
+
+
 class Tables:
-    """Locations of the workload's tables under one folder (``<dir>/<name>.parquet``)."""
+    """Locations of the workload's tables under one folder (``<dir>/<name>.parquet``).
 
-    def __init__(self, spark: SparkSession, data_dir: str, n_features: int = 24):
+    The feature width is that of the node table, unless ``n_features`` names it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, n_features: int | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        self.n_features = n_features
+        self._n_features = n_features
+
+    @property
+    def n_features(self) -> int:
+        if self._n_features is None:
+            self._n_features = feature_width(self.spark.read.parquet(self.path("node_feats")).columns)
+        return self._n_features
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

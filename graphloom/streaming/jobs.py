@@ -28,8 +28,9 @@ MAX_FILES_PER_TRIGGER = 64
 def _read_stream(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """Stream the parquet files at ``path`` (a folder of arriving files, or one file)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-    # A glob lets the file source take a single file as well as a folder of files.
-    return reader.parquet(path.rstrip("/") + "*")
+    # A glob lets the file source take a single file as well as a folder of files; this one matches that name only.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 EDGE_OUT = T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())])
