@@ -19,7 +19,7 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 def weighted_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, hash and count of each distinct shingle, ordered by text; a shorter text is one shingle.
 
-    The hash keeps the bits that are left beside the text's number.
+    A hash keeps its first 40 bits in every batch, so that equal shingles of any two texts agree.
     """
     n_texts, sizes = len(words.first) - 1, np.diff(words.first)
     hashes = words.hashes()
@@ -35,7 +35,7 @@ def weighted_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray,
             more = sizes[short] > k
             h[more] = mix(h[more] * np.uint64(3) + hashes[first[more] + k])
         keys, owner = np.concatenate([keys, h]), np.concatenate([owner, short])
-    bits = np.uint64(64 - max(1, int(n_texts).bit_length()))
+    bits = np.uint64(40)
     packed = np.sort((owner.astype(np.uint64) << bits) | (keys >> (np.uint64(64) - bits)))
     new = np.flatnonzero(np.concatenate([[True], packed[1:] != packed[:-1]])) if len(packed) else np.zeros(0, np.int64)
     count = np.diff(np.append(new, len(packed)))
