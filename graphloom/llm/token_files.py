@@ -138,7 +138,8 @@ def read_documents(files: DataFrame, folder: str, id_type: str = "bigint") -> Da
                                                   pa.array(crc, pa.int64())],
                                                  names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition(F.col("name")).mapInArrow(
+    # As many tasks as files: their list is so short that it would otherwise end up in one.
+    return files.repartition(files.count() or 1, "name").mapInArrow(
         read, f"doc_id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
