@@ -192,8 +192,8 @@ def test_quality_statistics(docs, rows, no_docs):
 
 def test_outliers_go_and_ordinary_texts_stay(spark):
     rng = np.random.default_rng(0)
-    text = lambda end: " ".join("x" * n + end for n in rng.integers(2, 9, 60) for _ in (0,))
-    rows = [(i, text("##" if i % 20 == 0 else ""), "en", "s") for i in range(400)]
+    ends = ["##" if i % 20 == 0 else "" for i in range(400)]
+    rows = [(i, " ".join("x" * n + end for n in rng.integers(2, 9, 60)), "en", "s") for i, end in enumerate(ends)]
     found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert {r["doc_id"] for r in found.where("not kept").collect()} == set(range(0, 400, 20))
 
