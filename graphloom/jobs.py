@@ -9,6 +9,9 @@ predictions, checkpoints) write it below the shared folder named by
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -651,11 +654,50 @@ def _write_checkpoint(spark, run_id: int, step: int, params: ParamSet) -> DataFr
     return write_table(rows, table_path(spark, f"checkpoints/run_id={run_id}/ckpt_step={step}"))
 
 
-def _write_log(spark, run_id: int, log: list, append: bool) -> DataFrame:
-    df = spark.createDataFrame(log, tr.LOG_SCHEMA).withColumn("run_id", F.lit(run_id).cast("long"))
-    path = table_path(spark, f"train_steps/run_id={run_id}")
-    df.write.mode("append" if append else "overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _write_log(spark, run_id: int, log: list, start: int = 0) -> DataFrame:
+    """One row per step trained after ``start``; training the same steps again replaces their rows."""
+    return write_table(spark.createDataFrame(log, tr.LOG_SCHEMA),
+                       table_path(spark, f"train_steps/run_id={run_id}/after_step={start}"))
+
+
+def _state_folder(graph: gr.Graph, state: tr.TrainState, cfg: tr.TrainConfig) -> str:
+    """Where training from ``state`` keeps its progress: other tables, settings or weights give another name."""
+    name = hashlib.md5(repr((cfg, state.step)).encode())
+    for table in (graph.nodes, graph.edges):
+        name.update(str(table.agg(F.bit_xor(F.xxhash64(*table.columns)), F.count(F.lit(1))).first()).encode())
+    for key in sorted(state.params.values):
+        name.update(state.params.values[key].tobytes())
+    return f"training/{name.hexdigest()}"
+
+
+def _saved_state(spark, folder: str, state: tr.TrainState) -> tr.TrainState:
+    """The newest complete state below ``folder``, or ``state`` if there is none."""
+    try:
+        tensors = spark.read.parquet(table_path(spark, f"{folder}/state"))
+        log = spark.read.parquet(table_path(spark, f"{folder}/log"))
+    except AnalysisException:  # nothing saved yet
+        return state
+    whole = sum(1 for _ in state.params.shape.tensors())
+    step = tensors.groupBy("saved_step").count().where(F.col("count") == whole).agg(F.max("saved_step")).first()[0]
+    if step is None:
+        return state
+    params = ParamSet.from_tensors(state.params.shape, tensors.where(F.col("saved_step") == step))
+    columns = [c.split()[0] for c in tr.LOG_SCHEMA.split(", ")]
+    rows = log.where(F.col("saved_step") == step).select(*columns).orderBy("global_step").collect()
+    return tr.TrainState(params, step, [tuple(r) for r in rows])
+
+
+def _train_saved(spark, graph: gr.Graph, state: tr.TrainState, cfg: tr.TrainConfig,
+                 total_steps: int | None = None) -> tr.TrainState:
+    """Train from ``state``, saving after every epoch; a call repeated after a stop goes on from the last save."""
+    folder = _state_folder(graph, state, cfg)
+
+    def save(done: tr.TrainState) -> None:
+        write_table(spark.createDataFrame(done.log, tr.LOG_SCHEMA).coalesce(1),
+                    table_path(spark, f"{folder}/log/saved_step={done.step}"))
+        write_table(params_frame(spark, done.params), table_path(spark, f"{folder}/state/saved_step={done.step}"))
+
+    return tr.train(graph, _saved_state(spark, folder, state), cfg, total_steps, on_epoch_end=save)
 
 
 def _score_and_report(spark, graph, params: ParamSet, slope: float, name: str) -> DataFrame:
@@ -666,21 +708,17 @@ def _score_and_report(spark, graph, params: ParamSet, slope: float, name: str) -
 def train_gat(spark: SparkSession, data_dir: str, run_id: int = TRAINED_RUN) -> DataFrame:
     """Train a run's attention model from fresh weights on sampled blocks, then report accuracy per split.
 
-    Writes a checkpoint after every epoch (a stopped run restarts from it),
-    one log row per step, the final weights and optimizer state as a complete
+    A stopped run goes on from its last whole epoch when it is called again.
+    Writes one log row per step, the final weights and optimizer state as a complete
     checkpoint, and predictions for every node.
     """
     t = Tables(spark, data_dir)
     settings = runs.run_settings(t.run_config(), run_id)
     g = _graph(spark, data_dir)
     shape = _shape_from_data(g.nodes, settings)
-
-    def save(done: tr.TrainState) -> None:
-        _write_checkpoint(spark, run_id, done.step, done.params)
-
-    state = tr.train(g, tr.TrainState(_fresh_params(spark, shape, settings["seed"]), 0, []), _train_config(settings),
-                     on_epoch_end=save)
-    _write_log(spark, run_id, state.log, append=False)
+    start = tr.TrainState(_fresh_params(spark, shape, settings["seed"]), 0, [])
+    state = _train_saved(spark, g, start, _train_config(settings))
+    _write_log(spark, run_id, state.log)
     _write_checkpoint(spark, run_id, state.step, state.params)
     return _score_and_report(spark, g, state.params, settings["negative_slope"], f"predictions_run_{run_id}")
 
@@ -706,8 +744,9 @@ def train_gat_same_label(spark: SparkSession, data_dir: str, steps: int = 30, lr
 def resume_training(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
     """Continue a stopped run from its latest complete checkpoint to its configured epochs.
 
-    Never restarts from step 0; writes the final checkpoint and appends step
-    log rows only for the steps it trains.
+    Never restarts from step 0, and goes on from its own last save if it was
+    stopped itself; writes the final checkpoint and step log rows only for
+    steps after the checkpoint.
     """
     t = Tables(spark, data_dir)
     settings, params, s = load_checkpoint(t, run_id)
@@ -717,8 +756,8 @@ def resume_training(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN
     total = cfg.num_epochs * tr.steps_per_epoch(n_batches, cfg.batches_per_step)
     state = tr.TrainState(params, s, [])
     if s < total:
-        state = tr.train(g, state, cfg, total)
-        _write_log(spark, run_id, state.log, append=True)
+        state = _train_saved(spark, g, state, cfg, total)
+        _write_log(spark, run_id, state.log, start=s)
     step = max(s, total)
     return _write_checkpoint(spark, run_id, step, state.params).drop("saved_at")
 

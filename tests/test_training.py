@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from graphloom import jobs
@@ -71,3 +72,80 @@ def test_distributed_full_graph_gradients_equal_kernel(spark, sf):
     assert np.allclose([r[4] for r in a.log], [r[4] for r in b.log], atol=1e-10)
     for key, value in a.params.values.items():
         assert np.allclose(value, b.params.values[key], atol=1e-9)
+
+
+def _wide_graph(spark, n=200, n_features=602):
+    """A ring with chords whose nodes' labels show in their features (made up for the test)."""
+    from graphloom.operators import graph as gr
+
+    nodes = spark.range(n).select(
+        F.col("id").alias("node_id"),
+        F.transform(F.sequence(F.lit(1), F.lit(n_features)), lambda j: F.sin(j * (F.col("id") % 3 + 1))).alias("features"),
+        (F.col("id") % 3).cast("int").alias("label"), (F.col("id") % 4 != 0).alias("train_mask"),
+        F.lit(False).alias("val_mask"), (F.col("id") % 4 == 0).alias("test_mask"))
+    edges = spark.range(n).select("id", F.explode(F.array(F.lit(3), F.lit(6), F.lit(31))).alias("hop")).select(
+        F.col("id").alias("src"), ((F.col("id") + F.col("hop")) % n).alias("dst"))
+    return gr.build_graph(nodes, edges)
+
+
+def test_wide_default_model_trains_in_batches_that_fit(spark):
+    """602 features, batches of 1,024 and fan-outs 10 and 25 are cut for large graphs, not refused."""
+    settings = {"n_hidden": 128, "n_heads": 4, "n_layers": 2}
+    g = _wide_graph(spark)
+    shape = jobs._shape_from_data(g.nodes, settings)
+    assert shape.in_feats == 602
+    cfg = tr.TrainConfig(num_epochs=3, lr=0.001, batch_size=1024, fan_outs=(10, 25), hidden_drop=0.5)
+    cut = tr.fit_to_tasks(shape, cfg, 10 ** 9)
+    assert cut.batch_size * cut.batches_per_step == 1024 and cut.batch_size < 1024
+    assert tr.batch_bytes(shape, cfg.fan_outs, cut.batch_size, 10 ** 9) <= tr.MAX_BATCH_BYTES
+    log = tr.train(g, tr.TrainState(jobs._fresh_params(spark, shape, 1), 0, []), cfg).log
+    assert len(log) == 3 and log[-1][5] < log[0][5]
+
+
+def test_cut_batches_give_the_same_weights(spark, monkeypatch):
+    g = _wide_graph(spark, n_features=5)
+    shape = jobs._shape_from_data(g.nodes, {"n_hidden": 4, "n_heads": 2, "n_layers": 2})
+    cfg = tr.TrainConfig(num_epochs=2, lr=0.01, batch_size=64, fan_outs=(2, 3), batches_per_step=2)
+    start = jobs._fresh_params(spark, shape, 1)
+    whole = tr.train(g, tr.TrainState(start, 0, []), cfg)
+    monkeypatch.setattr(tr, "MAX_BATCH_BYTES", tr.batch_bytes(shape, cfg.fan_outs, 16, 200))
+    assert tr.fit_to_tasks(shape, cfg, 200).batch_size == 16
+    cut = tr.train(g, tr.TrainState(start, 0, []), cfg)
+    assert [r[4] for r in cut.log] == [r[4] for r in whole.log] == [128, 22] * 2
+    for key, value in whole.params.values.items():
+        assert np.allclose(value, cut.params.values[key], atol=1e-9)
+
+
+def test_stopped_training_goes_on_from_its_last_save(spark):
+    g = _wide_graph(spark, n_features=5)
+    shape = jobs._shape_from_data(g.nodes, {"n_hidden": 4, "n_heads": 2, "n_layers": 2})
+    cfg = tr.TrainConfig(num_epochs=3, lr=0.01, batch_size=100, fan_outs=(2, 3))
+    start = jobs._fresh_params(spark, shape, 2)
+    stopped = jobs._train_saved(spark, g, tr.TrainState(start, 0, []), cfg, 2)
+    finished = jobs._train_saved(spark, g, tr.TrainState(start, 0, []), cfg)
+    assert [r[3] for r in finished.log] == [1, 2, 3, 4, 5, 6]
+    assert [r[7] for r in finished.log[:2]] == [r[7] for r in stopped.log]  # the same timings: not trained again
+    at_once = tr.train(g, tr.TrainState(start, 0, []), cfg)
+    for key, value in at_once.params.values.items():
+        assert np.allclose(value, finished.params.values[key], atol=1e-9)
+
+
+def test_full_neighbourhoods_refuse_dropout(spark):
+    g = _wide_graph(spark, n_features=5)
+    shape = jobs._shape_from_data(g.nodes, {"n_hidden": 4, "n_heads": 2, "n_layers": 2})
+    cfg = tr.TrainConfig(num_epochs=1, lr=0.01, batch_size=100, fan_outs=None, hidden_drop=0.5)
+    with pytest.raises(ValueError, match="dropout"):
+        tr.train(g, tr.TrainState(jobs._fresh_params(spark, shape, 2), 0, []), cfg)
+
+
+def test_trained_model_writes_a_log_that_the_reports_read(spark, data_root):
+    from graphloom.operators import steplog
+    from graphloom.session import table_path
+
+    rows = {r["split"]: r for r in jobs.train_gat(spark, f"{data_root}/sf0.001").collect()}
+    assert set(rows) == {"train", "val", "test"} and all(r["correct"] <= r["n"] for r in rows.values())
+    steps = spark.read.parquet(table_path(spark, "train_steps")).where(F.col("run_id") == jobs.TRAINED_RUN)
+    n = steps.count()
+    assert n == steps.select("epoch", "step").distinct().count() >= 10
+    assert steplog.training_log(steps).count() == 10  # the first step of each epoch
+    assert steplog.throughput_summary(steps).first()["n_steps"] == n
