@@ -44,6 +44,12 @@ def _nodes(t: Tables) -> DataFrame:
     return ingest.kept_nodes(_node_checks(t))
 
 
+def _node_ids(t: Tables) -> DataFrame:
+    """Ids of the validated nodes, written first: adaptive execution can split a hub's edges in joins with a stored
+    table, but not in joins with the aggregate that validates nodes."""
+    return materialize(_nodes(t).select("node_id"), "node-ids")
+
+
 def _kept_edges(t: Tables, nodes: DataFrame) -> DataFrame:
     return ingest.kept_edges(t.raw_edges(), nodes)
 
@@ -76,19 +82,19 @@ def ingest_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected edges grouped by (src, dst, reason) with their input row count."""
     t = Tables(spark, data_dir)
-    return ingest.rejected_edges(t.raw_edges(), _nodes(t))
+    return ingest.rejected_edges(t.raw_edges(), _node_ids(t))
 
 
 def remove_self_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated edges without any edge from a node to itself."""
     t = Tables(spark, data_dir)
-    return gr.remove_self_loops(_kept_edges(t, _nodes(t)))
+    return gr.remove_self_loops(_kept_edges(t, _node_ids(t)))
 
 
 def add_self_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated edges, loops removed, plus exactly one loop per node."""
     t = Tables(spark, data_dir)
-    nodes = _nodes(t)
+    nodes = _node_ids(t)
     return gr.add_self_loops(gr.remove_self_loops(_kept_edges(t, nodes)), nodes)
 
 
@@ -102,8 +108,8 @@ def _graph(spark: SparkSession, data_dir: str, stable: bool = False) -> gr.Graph
 def _lazy_graph(spark: SparkSession, data_dir: str) -> gr.Graph:
     """The prepared graph as a plan, for single-pass jobs that join no table on an edge endpoint."""
     t = Tables(spark, data_dir)
-    nodes = _nodes(t)
-    return gr.Graph(nodes, gr.prepared_edges(ingest.kept_edges(t.raw_edges(), nodes), nodes))
+    ids = _node_ids(t)
+    return gr.Graph(_nodes(t), gr.prepared_edges(ingest.kept_edges(t.raw_edges(), ids), ids))
 
 
 def prepare_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,7 +474,7 @@ def shard_node_batches(spark: SparkSession, data_dir: str, num_shards: int = 3,
 def shard_edge_batches(spark: SparkSession, data_dir: str, num_shards: int = 3, batch_size: int = 1024) -> DataFrame:
     """Every validated edge in a shard (src mod shards) and a batch within it; written as a table."""
     t = Tables(spark, data_dir)
-    edges = _kept_edges(t, _nodes(t))
+    edges = _kept_edges(t, _node_ids(t))
     out = bt.shard_batches(edges, "src", ["src", "dst"], num_shards, batch_size)
     return write_table(out.select("src", "dst", "shard_id", "batch_id", "pos"), table_path(spark, "edge_shards"))
 
@@ -590,7 +596,7 @@ def same_label_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_way_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated non-loop edges whose reverse is missing, with their multiplicity."""
     t = Tables(spark, data_dir)
-    return an.one_way_edges(_kept_edges(t, _nodes(t)))
+    return an.one_way_edges(_kept_edges(t, _node_ids(t)))
 
 
 def parallel_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -601,8 +607,7 @@ def parallel_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolated_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes with no edge to or from another node."""
     t = Tables(spark, data_dir)
-    nodes = _nodes(t)
-    return an.isolated_nodes(nodes, _kept_edges(t, nodes))
+    return an.isolated_nodes(_nodes(t), _kept_edges(t, _node_ids(t)))
 
 
 def split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:

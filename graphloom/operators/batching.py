@@ -33,15 +33,18 @@ def dense_ordinal(df: DataFrame, order: list[str], name: str = "ordinal",
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_pid", "_local", "_offset")
 
 
-def ordinal_within(df: DataFrame, group: str, order: list[str], name: str = "number") -> DataFrame:
+def ordinal_within(df: DataFrame, group: str, order: list[str], name: str = "number",
+                   few_groups: bool = False) -> DataFrame:
     """Add ``name`` = 0-based position of each row within its ``group``, by ``order``.
 
     One global ordinal over (group, order) minus the group's first ordinal;
-    groups may be arbitrarily large without landing in one task.
+    groups may be arbitrarily large without landing in one task.  With
+    ``few_groups`` (their number does not grow with the data) the first
+    ordinals are broadcast, so the rows are not shuffled by group.
     """
     ranked = dense_ordinal(df, [group, *order], "_g")
     starts = ranked.groupBy(group).agg(F.min("_g").alias("_start"))
-    return ranked.join(starts, group).withColumn(name, (F.col("_g") - F.col("_start")).cast("long")).drop("_g", "_start")
+    return ranked.join(F.broadcast(starts) if few_groups else starts, group).withColumn(name, (F.col("_g") - F.col("_start")).cast("long")).drop("_g", "_start")
 
 
 def shard_batches(df: DataFrame, shard_key: str, order: list[str], num_shards: int = 3,
@@ -51,7 +54,7 @@ def shard_batches(df: DataFrame, shard_key: str, order: list[str], num_shards: i
     batch_id = number div batch_size, pos = number mod batch_size.
     """
     sharded = df.withColumn("shard_id", F.pmod(F.col(shard_key), F.lit(num_shards)).cast("int"))
-    numbered = ordinal_within(sharded, "shard_id", order, "number")
+    numbered = ordinal_within(sharded, "shard_id", order, "number", few_groups=True)
     return with_batches(numbered, "number", batch_size)
 
 

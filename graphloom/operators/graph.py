@@ -18,6 +18,7 @@ from graphloom.operators import skew
 from graphloom.session import scratch_path, write_table
 
 SPLITS = ("train", "val", "test")
+EDGES_PER_SALT = 2_000_000  # of the largest hub
 
 
 def remove_self_loops(edges: DataFrame) -> DataFrame:
@@ -109,10 +110,13 @@ class Graph:
 
         A node is a hub when its in- or out-degree reaches ``hot_share`` of all
         edges (and at least ``min_degree``).  Only the top ``max_hot`` by degree
-        come back to the driver.
+        come back to the driver.  The largest hub decides into how many parts
+        each is split.
         """
         deg = degrees(self.edges).cache()
-        n_edges = deg.agg(F.sum("in_degree")).first()[0] or 0
+        n_edges, largest = deg.agg(F.sum("in_degree"), F.max(F.greatest("in_degree", "out_degree"))).first()
+        n_edges = n_edges or 0
+        self.n_salts = max(self.n_salts, -(-(largest or 0) // EDGES_PER_SALT))
         threshold = max(min_degree, int(hot_share * n_edges))
         self.hot_dst = skew.hot_keys(deg, "node_id", "in_degree", threshold, max_hot)
         self.hot_src = skew.hot_keys(deg, "node_id", "out_degree", threshold, max_hot)
