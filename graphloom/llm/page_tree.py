@@ -20,9 +20,9 @@ BLOCKS = frozenset("""address article aside blockquote body button caption cente
 # Starting one of these ends an open one of the same group.
 ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
                "th": ("td", "th")}
-# Elements that never hold an article's text.
+# Elements that seldom hold an article's text.
 ASIDE = frozenset("nav aside footer form menu dialog head button search".split())
-# Words in classes, ids and roles that mark what surrounds an article.
+# Words in classes, ids and roles that often mark what surrounds an article.
 ASIDE_NAMES = frozenset("""ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr login menu
     modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup promo promotion
@@ -33,7 +33,10 @@ MASTHEAD_NAMES = frozenset("header masthead topbar".split())
 
 @dataclass(eq=False)
 class Node:
-    """A block element; ``texts`` are its own blocks as (place in the page, text)."""
+    """A block element; ``texts`` are its own blocks as (place in the page, text).
+
+    ``aside`` says that its own name speaks against an article's text, ``main`` that it lies in an article.
+    """
 
     label: str
     tag: str
@@ -50,13 +53,14 @@ def describe(tag: str, attributes: str, parent: Node) -> Node:
             name, value = name.lower(), value.strip("\"'")
             if name in ("class", "id", "role"):
                 names |= {x.lower() for x in NAME_PART.findall(value)}
-                label += f".{value}" if name == "class" else ""
+                # Parts with digits number a page or a block and would keep equal places from aligning.
+                label += "".join(f" {name}={x}" for x in value.split() if not re.search(r"\d", x))
             else:
                 hidden |= name == "hidden" or value == "true" or "display:none" in value.replace(" ", "")
     main = parent.main or tag in ("article", "main")
-    aside = (parent.aside or hidden or tag in ASIDE or tag not in ("article", "main", "body", "html")
+    aside = (hidden or tag in ASIDE or tag not in ("article", "main", "body", "html")
              and (bool(names & ASIDE_NAMES) or not main and (tag == "header" or bool(names & MASTHEAD_NAMES))))
-    return Node(label, tag, aside, main)
+    return Node(label + " aside" * aside, tag, aside, main)
 
 
 def parse_page(html: str) -> Node:
@@ -104,15 +108,14 @@ def parse_page(html: str) -> Node:
 
 
 def fold_repeats(node: Node) -> Node:
-    """Join neighbouring siblings of one label, so that lists and paragraphs of any length align."""
-    merged: list[Node] = []
+    """Join siblings of one label, so that lists and paragraphs of any length align."""
+    merged: dict[str, Node] = {}
     for child in node.children:
-        if merged and merged[-1].label == child.label:
-            merged[-1].texts += child.texts
-            merged[-1].children += child.children
-        else:
-            merged.append(child)
-    node.children = [fold_repeats(child) for child in merged]
+        known = merged.setdefault(child.label, child)
+        if known is not child:
+            known.texts += child.texts
+            known.children += child.children
+    node.children = [fold_repeats(child) for child in merged.values()]
     return node
 
 

@@ -235,6 +235,20 @@ def test_page_text_without_template(spark):
     assert page_text.extract_text(frame.limit(0), ["page_id"]).isEmpty()
 
 
+def extracted(spark, htmls):
+    pages = [(i, f"http://c.example.com/{i}", html) for i, html in enumerate(htmls)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return [r["text"] for r in page_text.extract_text(frame, ["page_id"]).orderBy("page_id").collect()]
+
+
+def test_article_stays_whatever_its_container_is_called(spark):
+    # Made-up pages whose article lies in elements that mostly hold something else.
+    page = """<form><div class="widget Blog sidebar"><p>{0} is a long enough story about the number {0}.</p>
+<div class="comments"><p>Reply {0}</p></div></div></form><div class="ad">Buy {0}</div>"""
+    assert extracted(spark, [page.format(f"n{i}") for i in range(6)]) == [
+        f"n{i} is a long enough story about the number n{i}." for i in range(6)]
+
+
 def test_trees_align_in_order():
     a, b = (page_tree.parse_page(x) for x in ("<div><h1>x</h1><ul></ul></div>", "<div><p>y</p><h1>z</h1></div>"))
     size, pairs = page_tree.match_trees(a, b)
