@@ -249,6 +249,15 @@ def test_article_stays_whatever_its_container_is_called(spark):
         f"n{i} is a long enough story about the number n{i}." for i in range(6)]
 
 
+def test_template_is_learned_from_all_different_pages(spark):
+    # Made-up pages: two of one layout, two of another, and an error page at many addresses.
+    one = "<div><p>Read this on our site</p></div><section><p>Story {0} goes on for a while, {0}.</p></section>"
+    two = "<section><p>Item {0} costs a lot of money, {0}.</p></section><div><ul><li>All prices with tax</ul></div>"
+    found = extracted(spark, [one.format(1), one.format(2), two.format(3), two.format(4), *["<p>Not found</p>"] * 20])
+    assert found == ["Story 1 goes on for a while, 1.", "Story 2 goes on for a while, 2.",
+                     "Item 3 costs a lot of money, 3.", "Item 4 costs a lot of money, 4.", *["Not found"] * 20]
+
+
 def test_trees_align_in_order():
     a, b = (page_tree.parse_page(x) for x in ("<div><h1>x</h1><ul></ul></div>", "<div><p>y</p><h1>z</h1></div>"))
     size, pairs = page_tree.match_trees(a, b)
