@@ -74,18 +74,28 @@ def together(names: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
     sizes = np.fromiter(map(len, names), np.int64, n)
     found, column = np.unique(np.concatenate(names), return_inverse=True)
     row = np.repeat(np.arange(n), sizes)
+    weight = np.concatenate([c / max(1, c.sum()) for c in counts]).astype(np.float32)
+    plain = np.fromiter((c.max(initial=1) == 1 for c in counts), bool, n)
     common = np.zeros((n, n), np.float32)
+    within = common if plain.all() else np.zeros((n, n), np.float32)  # share of a row's text that the column's has too
     shared = np.cumsum(np.bincount(column, minlength=len(found)) > 1)
     keep = np.bincount(column, minlength=len(found))[column] > 1
-    row, column = row[keep], shared[column[keep]] - 1
+    row, column, weight = row[keep], shared[column[keep]] - 1, weight[keep]
     for first in range(0, int(shared[-1]), 8192):
         part = (column >= first) & (column < first + 8192)
         held = np.zeros((n, min(8192, int(shared[-1]) - first)), np.float32)
         held[row[part], column[part] - first] = 1
         common += held @ held.T
-    plain = np.fromiter((c.max(initial=1) == 1 for c in counts), bool, n)
+        if within is not common:
+            weighted = np.zeros_like(held)
+            weighted[row[part], column[part] - first] = weight[part]
+            within += weighted @ held.T
     overlap = common / np.maximum(1, sizes[:, None] + sizes[None] - common)
-    a, b = np.nonzero(np.triu(overlap >= SIMILAR / 2, 1))
+    if within is common:
+        within = common / np.maximum(1, sizes[:, None])
+    # The similarity is at most the sum of the smaller weights, so at most either text's weight in common shingles.
+    bound = np.minimum(within, within.T)
+    a, b = np.nonzero(np.triu(bound >= SIMILAR - 1e-4, 1))
     same = overlap[a, b] >= SIMILAR - 1e-6
     both_plain = plain[a] & plain[b]  # equal weights: the plain overlap is the similarity
     label = np.arange(n)
@@ -101,7 +111,7 @@ def together(names: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
 
     merge(a[both_plain & same], b[both_plain & same])
     rest = np.flatnonzero(~both_plain)
-    for k in rest[np.argsort(-overlap[a[rest], b[rest]])]:
+    for k in rest[np.argsort(-bound[a[rest], b[rest]])]:
         i, j = a[k], b[k]
         if label[i] != label[j] and probability_jaccard(names[i], counts[i], names[j], counts[j]) >= SIMILAR - 1e-9:
             merge(np.array([i]), np.array([j]))

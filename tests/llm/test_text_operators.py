@@ -162,6 +162,16 @@ def test_near_duplicate_classes(docs, rows, no_docs):
     assert near_duplicates.group_near_duplicates(no_docs).isEmpty()
 
 
+def test_texts_of_one_repeated_phrase_are_near_duplicates(spark):
+    # Made-up texts: the same five words a hundred times, then twenty of their own.
+    texts = ["one two three four five " * 100 + " ".join(f"{name}{k}" for k in range(20)) for name in "ab"]
+    rows = [(i, text, "en", "s", len(text)) for i, text in enumerate(texts)]
+    assert set(plain_classes(rows).values()) == {0}
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, lang string, "
+                                                                        "source string, n_chars int"))
+    assert {r["class_id"] for r in found.collect()} == {0}
+
+
 def test_repeated_passages(docs, rows, no_docs):
     words = [split(r[1]) for r in rows]
     count = Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))
