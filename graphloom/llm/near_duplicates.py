@@ -26,6 +26,7 @@ WIDTH = 5  # words in a shingle
 SIMILAR = 0.8
 BANDS, ROWS = 20, 5  # a pair at 0.8 shares a band with probability 0.9996
 BLOCK = 1024  # members of a bucket that one comparison holds
+SLOTS = 1 << 20  # counters of shingle frequencies
 
 
 def sketch(texts: pa.Array) -> dict[str, pa.Array]:
@@ -177,6 +178,63 @@ def link_members(members: DataFrame, shingles: DataFrame) -> DataFrame:
         compare_buckets, "a bigint, b bigint")
 
 
+def shingle_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many of the texts hold a shingle, in ``SLOTS`` counters that shingles share by their lowest bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for names in batch.column(0).to_pylist():
+                np.add.at(total, np.frombuffer(names, np.uint32) & np.uint32(SLOTS - 1), 1)
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], names=["slot", "n"])
+
+    rows = texts.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(
+        F.sum("n").alias("n")).toArrow()
+    found = np.zeros(SLOTS, np.int64)
+    found[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
+    return found
+
+
+def share_rare_shingles(members: DataFrame, shingles: DataFrame, block: int) -> DataFrame:
+    """Rows (``bucket``, ``block``, ``rep``) that bring each ``outside`` member together with all it may be similar to.
+
+    Two similar texts differ in at most a fifth of their weight.  In any one order of shingles, the first ones that
+    hold just over a fifth of each text therefore have one in common; with the rarest first, few other texts share
+    it.  A bucket is such a shingle.  A block holds about ``block`` members and as many outside ones at most.
+    """
+    texts = members.join(shingles, "rep").select("rep", "outside", "shingles", "counts")
+    frequency = members.sparkSession.sparkContext.broadcast(shingle_frequencies(texts))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for names, counts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                names, counts = np.frombuffer(names, np.uint32), np.frombuffer(counts, np.uint32)
+                by = np.lexsort((names, frequency.value[names & np.uint32(SLOTS - 1)]))
+                held = np.cumsum(counts[by], dtype=np.int64)
+                last = np.searchsorted(held, (1 - SIMILAR + 1e-4) * held[-1], "right")
+                chosen.append(names[by[:last + 1]].astype(np.int64))
+            row = pa.array(np.repeat(np.arange(len(chosen)), [len(x) for x in chosen]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *chosen])), batch.column(0).take(row),
+                 batch.column(1).take(row)], names=["bucket", "rep", "outside"])
+
+    keys = materialize(texts.mapInArrow(rarest, "bucket bigint, rep bigint, outside boolean"), "rare-shingles")
+    # Shingles with the same members are one bucket.
+    groups = keys.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.count_if("outside").alias("n_outside"),
+        F.expr("bit_xor(xxhash64(rep))").alias("members")).where("n > 1 and n_outside > 0").groupBy(
+        "n", "n_outside", "members").agg(F.min("bucket").alias("bucket"))
+    parts = keys.join(groups.select("bucket", F.ceil(F.col("n") / block).cast("int").alias("parts"),
+                                    F.ceil(F.col("n_outside") / block).cast("int").alias("outer")), "bucket")
+    # Each part of the outside members meets each part of all members.
+    return parts.select("bucket", "rep", F.explode(F.expr("""array_distinct(concat(
+        transform(sequence(0, outer - 1), k -> k * parts + int(pmod(xxhash64(rep), parts))),
+        if(outside, transform(sequence(0, parts - 1), k -> int(pmod(xxhash64(rep, 1), outer)) * parts + k),
+           cast(array() as array<int>))))""")).alias("block"))
+
+
 def group_near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """One row per document: ``doc_id`` and ``class_id``, the smallest doc_id of its near-duplicate class.
 
@@ -187,8 +245,8 @@ def group_near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     repeat a doc_id are one document.
 
     A bucket of more than ``block`` members is split: each part is compared in itself and with the
-    first part.  Members that are then still outside the bucket's largest class are compared with all its
-    parts, so no link is lost whatever the size.
+    first part.  Members that are then still outside the bucket's largest class are compared with all that share
+    one of their rarest shingles, so no link is lost and no task grows with the bucket.
     """
     sketches = materialize(map_texts(docs, "text", sketch, "copy binary, bands array<bigint>", ["doc_id"]), "sketches")
     copies = sketches.where("copy is not null").groupBy("copy").agg(
@@ -216,8 +274,8 @@ def group_near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
             F.max_by("component", F.struct("count", "component")).alias("largest"))
         named = materialize(named.join(largest, "bucket"), "split-buckets")
         open_ = named.where("component != largest").select("bucket").distinct()
-        again = named.join(open_, "bucket").withColumn("block", F.explode(F.when(
-            F.col("component") == F.col("largest"), F.array(block_of)).otherwise(F.expr("sequence(0, blocks - 1)"))))
+        again = share_rare_shingles(materialize(named.join(open_, "bucket").groupBy("rep").agg(
+            F.bool_or(F.expr("component != largest")).alias("outside")), "open-members"), shingles, block)
         links = links.union(materialize(link_members(again, shingles), "near-links"))
         found = components(links)
     classes = copies.select("copy", "rep").join(found, F.col("rep") == F.col("node"), "left").select(

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +173,20 @@ def test_texts_of_one_repeated_phrase_are_near_duplicates(spark):
     assert {r["class_id"] for r in found.collect()} == {0}
 
 
+def test_only_texts_with_common_rare_shingles_are_compared(spark):
+    # Made-up pages: all share a template of 70 words; two of them also share most of the rest.
+    template = " ".join(f"t{k}" for k in range(70))
+    texts = [f"{template} " + " ".join(f"own{i}x{k}" for k in range(40)) for i in range(60)]
+    texts.append(texts[0] + " end")
+    made = near_duplicates.shingle_bytes(pa.array(texts))
+    shingles = spark.createDataFrame([(i, *x) for i, x in enumerate(zip(*(made[c].to_pylist() for c in made)))],
+                                     "rep long, shingles binary, counts binary")
+    members = spark.createDataFrame([(i, True) for i in range(61)], "rep long, outside boolean")
+    placed = near_duplicates.share_rare_shingles(members, shingles, 8)
+    assert {r["rep"] for r in placed.collect()} == {0, 60}
+    assert {tuple(sorted(r)) for r in near_duplicates.link_members(placed, shingles).collect()} == {(0, 60)}
+
+
 def test_repeated_passages(docs, rows, no_docs):
     words = [split(r[1]) for r in rows]
     count = Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))
