@@ -1,8 +1,9 @@
 """Link documents whose word n-gram sets have a high Jaccard similarity, by a size-aware join.
 
 Equal sets are one from the start.  Small sets name all their subsets that a partner must share: two sets with a large
-enough subset in common are similar, whatever else they hold.  Large sets scan inverted lists of their rarest n-grams.
-Where small ends is chosen by the cost of both ways on the data at hand.
+enough subset in common are similar, whatever else they hold.  Large sets scan inverted lists of their rarest n-grams;
+short bit sketches sort out most pairs found there before whole sets are compared.  Where small ends is chosen by the cost
+of both ways on the data at hand.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ SLOTS = 1 << 20  # counters of word frequencies
 BOUNDARIES = (8, 19, 29, 39)  # sizes at which small sets may end: beyond each, subsets leave out one element more
 MOST_SMALL = BOUNDARIES[-1]
 BLOCK = 4096  # sets that one group of a comparison reads
-HELD = 1 << 20  # n-grams that a comparison holds in memory
+HELD = 1 << 22  # n-grams that the sketches a comparison holds in memory stand for
 SALTS = np.array([[0x9E3779B97F4A7C15], [0xD1B54A32D192ED03]], np.uint64)
 
 
@@ -87,9 +88,11 @@ def ngram_sets(texts: pa.Array, frequency: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def describe_sets(texts: pa.Array, frequency: np.ndarray) -> dict[str, pa.Array]:
-    """Per text: the size of its set, 16 bytes that name the set (null if empty), and its rarest n-grams, rarest first.
+    """Per text: the size of its set, 16 bytes that name the set (null if empty), its rarest n-grams, and a sketch.
 
-    Those are one more than may be lacking, so two similar sets always share one; small sets give all.
+    The rarest n-grams are one more than may be lacking, so two similar sets always share one; small sets give all.  A bit
+    of the sketch tells whether the number of n-grams that fall on it is odd, so two sets differ in at least as many
+    n-grams as their sketches do in bits.
     """
     doc, grams, rarity = ngram_sets(texts, frequency)
     n = np.bincount(doc, minlength=len(texts))
@@ -102,8 +105,15 @@ def describe_sets(texts: pa.Array, frequency: np.ndarray) -> dict[str, pa.Array]
     kept = np.where(n <= MOST_SMALL, n, spare(n) + 1)
     at, _ = expand(first, first + kept)
     ends = pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32())
+    bits = np.where(n > 0, 1 << np.maximum(6, np.ceil(np.log2(np.maximum(1, 2 * n))).astype(np.int64)), 0)
+    last = np.cumsum(bits)
+    odd = np.bincount((last - bits)[doc] + (grams & (bits[doc] - 1).astype(np.uint64)).astype(np.int64),
+                      minlength=bits.sum()) & 1
+    sketch = pa.Array.from_buffers(pa.large_binary(), len(texts), [
+        None, pa.py_buffer(np.concatenate([[0], last // 8])), pa.py_buffer(np.packbits(odd, bitorder="little").tobytes())])
     return {"n_shingles": pa.array(n), "name": pa.compute.if_else(pa.array(n > 0), raw.cast(pa.binary()), None),
-            "rarest": pa.ListArray.from_arrays(ends, pa.array(grams[at].view(np.int64)))}
+            "rarest": pa.ListArray.from_arrays(ends, pa.array(grams[at].view(np.int64))),
+            "sketch": sketch.cast(pa.binary())}
 
 
 def choose_boundary(sets: DataFrame) -> int:
@@ -153,58 +163,89 @@ def link_small_sets(sets: DataFrame, boundary: int) -> DataFrame:
         F.col("rep").alias("a"), F.col("least.rep").alias("b")).distinct()
 
 
-class InvertedLists:
-    """Sets held in memory, found by their n-grams."""
-
-    def __init__(self, reps: list[int], grams: list[np.ndarray]):
-        self.reps, self.sizes = reps, np.array([len(x) for x in grams])
-        found, owner = np.concatenate(grams), np.repeat(np.arange(len(grams)), self.sizes)
-        by = np.argsort(found, kind="stable")
-        self.gram, self.owner = found[by], owner[by]
-        self.joined = np.arange(len(reps))
-
-    def similar(self, grams: np.ndarray) -> np.ndarray:
-        """The held sets that are similar to this one."""
-        at, _ = expand(np.searchsorted(self.gram, grams), np.searchsorted(self.gram, grams, "right"))
-        shared = np.bincount(self.owner[at], minlength=len(self.reps))
-        return np.flatnonzero(100 * shared >= PERCENT * (self.sizes + len(grams) - shared))
-
-    def links(self, rep: int, grams: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Enough links to connect the set with all similar ones, and those with each other."""
-        found = self.similar(grams)
-        if len(found):
-            yield rep, self.reps[found[0]]
-        for other in found[1:]:
-            low, high = sorted((self.joined[found[0]], self.joined[other]))
-            if low != high:
-                self.joined[self.joined == high] = low
-                yield self.reps[found[0]], self.reps[other]
-
-
-def scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each group: its ``held`` sets come first and meet all others as they stream by."""
-    group, reps, grams, lists = None, [], [], None
+def groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[list, list, tuple]]:
+    """Each row that is not held, after the held rows of its group: (group, held rows, row), without keys and flag."""
+    group, held = None, []
     for batch in batches:
-        links = []
-        for *key, rep, held, packed in zip(*(c.to_pylist() for c in batch.columns)):
-            if key != group:
-                group, reps, grams, lists = key, [], [], None
-            own = np.frombuffer(packed, np.uint64)
-            if held:
-                reps.append(rep)
-                grams.append(own)
-                continue
-            lists = lists or InvertedLists(reps, grams)
-            links += [x for x in lists.links(rep, own) if x[0] != x[1]]
-        a, b = zip(*links) if links else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-
-def compare(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links of the groups in ``rows`` (``list``, ``block``, ``rep``, ``held``), written out."""
-    rows = materialize(rows, "compared-sets")
-    if rows.isEmpty():
-        return rows.select(F.col("rep").alias("a"), F.col("rep").alias("b"))
+        for values in zip(*(c.to_pylist() for c in batch.columns)):
+            if values[:keys] != group:
+                group, held = values[:keys], []
+            if values[keys]:
+                held.append(values[keys + 1:])
+            else:
+                yield group, held, values[keys + 1:]
+
+
+def folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches as they would be with fewer words."""
+    while sketches.shape[-1] > words:
+        half = sketches.shape[-1] // 2
+        sketches = sketches[..., :half] ^ sketches[..., half:]
+    return sketches
+
+
+class HeldSketches:
+    """Sketches of several sets, to be compared with one more at a time."""
+
+    def __init__(self, rows: list[tuple]):
+        reps, sizes, components, sketches = zip(*rows)
+        words = np.array([len(x) // 8 for x in sketches])
+        self.parts = []
+        for width in np.unique(words):
+            of = np.flatnonzero(words == width)
+            self.parts.append((*(np.array(x)[of] for x in (reps, sizes, components)),
+                               np.frombuffer(b"".join(sketches[k] for k in of), np.uint64).reshape(-1, width)))
+
+    def close(self, size: int, component: int, sketch: bytes) -> Iterator[int]:
+        """Sets of other components that may be similar to this one."""
+        own = np.frombuffer(sketch, np.uint64)
+        for reps, sizes, components, sketches in self.parts:
+            words = min(len(own), sketches.shape[1])
+            differ = np.bitwise_count(folded(sketches, words) ^ folded(own, words)).sum(axis=1, dtype=np.int64)
+            near = (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes + size)
+            near &= 100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)
+            yield from reps[near & (components != component)].tolist()
+
+
+def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each group (``list``, ``block``) that may be similar."""
+    last, sketches = None, None
+    for group, held, (rep, *row) in groups_of(batches, 2):
+        if group != last:
+            last, sketches = group, HeldSketches(held)
+        if found := [(other, rep) for other in sketches.close(*row)]:
+            yield link_batch(found)
+
+
+def compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those pairs of each group's held set (``a``) with its others that are similar."""
+    for (a, _), held, (b, packed) in groups_of(batches, 2):
+        own = np.frombuffer(packed, np.uint64)
+        for _, other in held:
+            other = np.frombuffer(other, np.uint64)
+            shared = len(np.intersect1d(own, other, assume_unique=True))
+            if 100 * shared >= PERCENT * (len(own) + len(other) - shared):
+                yield link_batch([(a, b)])
+                break
+
+
+def may_be_similar(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Distinct pairs from comparing the ``held`` sets of each ``list`` and ``block`` with its others by their sketches."""
+    full = rows.join(sets.select("rep", "n_shingles", "sketch"), "rep").select(
+        "list", "block", "held", "rep", "n_shingles", "component", "sketch")
+    return full.repartition("list", "block").sortWithinPartitions("list", "block", F.desc("held")).mapInArrow(
+        compare_sketches, "a bigint, b bigint").distinct()
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are similar, written out."""
+    pairs = materialize(pairs, "candidates")
+    if pairs.isEmpty():
+        return pairs
 
     def pack(texts: pa.Array) -> dict[str, pa.Array]:
         doc, grams, _ = ngram_sets(texts, np.zeros(SLOTS, np.uint64))
@@ -212,11 +253,16 @@ def compare(rows: DataFrame, docs: DataFrame) -> DataFrame:
         return {"grams": pa.Array.from_buffers(pa.large_binary(), len(texts), [
             None, pa.py_buffer(ends), pa.py_buffer(grams.tobytes())]).cast(pa.binary())}
 
-    members = docs.select("doc_id", "text").join(rows.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = map_texts(members, "text", pack, "grams binary", ["doc_id"])
-    full = rows.join(sets, rows["rep"] == sets["doc_id"]).select("list", "block", "rep", "held", "grams")
-    return materialize(full.repartition("list", "block").sortWithinPartitions("list", "block", F.desc("held")).mapInArrow(
-        scan_lists, "a bigint, b bigint"), "set-links")
+    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("bigint").alias("blocks"))
+    rows = pairs.join(blocks, "a").select(
+        "a", F.pmod(F.xxhash64("b"), F.col("blocks")).alias("block"), F.lit(False).alias("held"), F.col("b").alias("rep"))
+    rows = rows.union(blocks.select("a", F.explode(F.expr("sequence(0L, blocks - 1)")), F.lit(True), "a"))
+    members = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
+    sets = map_texts(docs.select("doc_id", "text").join(members, "doc_id", "left_semi"), "text", pack, "grams binary",
+                     ["doc_id"])
+    full = rows.join(sets, rows["rep"] == sets["doc_id"]).select("a", "block", "held", "rep", "grams")
+    return materialize(full.repartition("a", "block").sortWithinPartitions("a", "block", F.desc("held")).mapInArrow(
+        compare_sets, "a bigint, b bigint"), "set-links")
 
 
 def meet_first_owner(lists: DataFrame) -> DataFrame:
@@ -228,7 +274,8 @@ def meet_first_owner(lists: DataFrame) -> DataFrame:
     blocks = pairs.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("bigint").alias("blocks"))
     others = pairs.join(blocks, "list").select(
         "list", F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("block"), "rep", F.lit(False).alias("held"))
-    return others.union(blocks.select("list", F.explode(F.expr("sequence(0L, blocks - 1)")), "list", F.lit(True)))
+    return others.union(blocks.select("list", F.explode(F.expr("sequence(0L, blocks - 1)")), "list", F.lit(True))
+                        ).withColumn("component", F.col("rep"))
 
 
 def meet_other_components(lists: DataFrame, found: DataFrame) -> DataFrame:
@@ -237,21 +284,23 @@ def meet_other_components(lists: DataFrame, found: DataFrame) -> DataFrame:
         "gram", "rep", "n_shingles", F.coalesce("component", "rep").alias("component"))
     parts = named.groupBy("gram", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("grams"),
                                                    F.bit_xor(F.xxhash64("rep")).alias("owners"))
-    # Owners that all met the first one already are done if there are only two; lists with equal owners count once.
+    # Two owners have met already; lists with equal owners count once.
+    largest = F.struct("n", "component")
     open_ = parts.groupBy("gram").agg(
-        F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("largest"),
-        (F.sum("grams") - F.max_by("grams", F.struct("n", "component"))).alias("outside"),
+        F.sum("n").alias("n"), F.max_by("component", largest).alias("largest"),
+        (F.sum("grams") - F.max_by("grams", largest)).alias("outside"),
         F.bit_xor("owners").alias("owners"), F.count("*").alias("parts")).where("parts > 1 and n > 2").groupBy(
         "n", "owners").agg(F.min_by(F.struct("gram", "largest", "outside"), "gram").alias("list")).select(
-        "list.*", F.ceil(F.col("list.outside") / HELD).cast("bigint").alias("outer"),
+        "list.gram", "list.largest", F.ceil(F.col("list.outside") / HELD).cast("bigint").alias("outer"),
         F.ceil(F.col("n") / BLOCK).cast("bigint").alias("inner"))
     rows = named.join(open_, "gram")
     own = "pmod(xxhash64(rep), outer) * inner"
     held = rows.where("component != largest").select(
         F.col("gram").alias("list"), F.explode(F.expr(f"sequence({own}, {own} + inner - 1)")).alias("block"), "rep",
-        F.lit(True).alias("held"))
+        F.lit(True).alias("held"), "component")
     return held.union(rows.select("gram", F.explode(F.expr(
-        "transform(sequence(0L, outer - 1), k -> k * inner + pmod(xxhash64(rep, 1), inner))")), "rep", F.lit(False)))
+        "transform(sequence(0L, outer - 1), k -> k * inner + pmod(xxhash64(rep, 1), inner))")), "rep", F.lit(False),
+        "component"))
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -264,10 +313,11 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """
     frequency = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs))
     described = materialize(map_texts(docs, "text", lambda texts: describe_sets(texts, frequency.value),
-                                      "n_shingles bigint, name binary, rarest array<bigint>", ["doc_id"]), "ngram-sets")
+                                      "n_shingles bigint, name binary, rarest array<bigint>, sketch binary",
+                                      ["doc_id"]), "ngram-sets")
     sets = materialize(described.where("name is not null and doc_id is not null").groupBy("name").agg(
         F.min("doc_id").cast("bigint").alias("rep"), F.first("n_shingles").alias("n_shingles"),
-        F.first("rarest").alias("rarest")), "distinct-sets")
+        F.first("rarest").alias("rarest"), F.first("sketch").alias("sketch")), "distinct-sets")
     boundary = choose_boundary(sets)
     links = materialize(link_small_sets(sets, boundary), "subset-links")
     grams = sets.where(F.col("n_shingles") >= boundary + 1 - spare(boundary + 1)).select("rep", "n_shingles", F.explode(
@@ -275,9 +325,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
     shared = grams.groupBy("gram").agg(F.count("*").alias("n"), F.max("n_shingles").alias("most")).where(
         f"n > 1 and most > {boundary}").select("gram")
     lists = materialize(grams.join(shared, "gram"), "inverted-lists")
-    links = links.union(compare(meet_first_owner(lists), docs))
+    links = links.union(similar_pairs(may_be_similar(meet_first_owner(lists), sets), docs))
     found = components(links)
-    more = compare(meet_other_components(lists, found), docs)
+    more = similar_pairs(may_be_similar(meet_other_components(lists, found), sets), docs)
     if not more.isEmpty():
         found = components(links.union(more))
     classes = sets.join(found, sets["rep"] == found["node"], "left").select(
