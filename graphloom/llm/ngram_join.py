@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from graphloom.llm.batches import map_texts
 from graphloom.llm.components import components
 from graphloom.llm.decontaminate import expand
+from graphloom.llm.key_filter import key_filter, passing
 from graphloom.llm.words import WHITE_SPACE, mix, split_words, window_hashes
 from graphloom.session import materialize
 
@@ -29,6 +30,7 @@ PERCENT = 90  # of the union that two linked sets share, at least
 SLOTS = 1 << 20  # counters of word frequencies
 BOUNDARIES = (8, 19, 29, 39)  # sizes at which small sets may end: beyond each, subsets leave out one element more
 MOST_SMALL = BOUNDARIES[-1]
+MANY = 64  # owners from which on a list's components are first connected by few pairs
 BLOCK = 4096  # sets that one group of a comparison reads
 HELD = 1 << 22  # n-grams that the sketches a comparison holds in memory stand for
 SALTS = np.array([[0x9E3779B97F4A7C15], [0xD1B54A32D192ED03]], np.uint64)
@@ -196,28 +198,41 @@ class HeldSketches:
             self.parts.append((*(np.array(x)[of] for x in (reps, sizes, components)),
                                np.frombuffer(b"".join(sketches[k] for k in of), np.uint64).reshape(-1, width)))
 
-    def close(self, size: int, component: int, sketch: bytes) -> Iterator[int]:
-        """Sets of other components that may be similar to this one."""
-        own = np.frombuffer(sketch, np.uint64)
+    def close(self, size: int, component: int, sketch: bytes) -> list[tuple[int, int, int]]:
+        """Sets of other components that may be similar to this one, the closest first: (bits apart, rep, component)."""
+        own, found = np.frombuffer(sketch, np.uint64), []
         for reps, sizes, components, sketches in self.parts:
             words = min(len(own), sketches.shape[1])
             differ = np.bitwise_count(folded(sketches, words) ^ folded(own, words)).sum(axis=1, dtype=np.int64)
             near = (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes + size)
             near &= 100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)
-            yield from reps[near & (components != component)].tolist()
+            near = np.flatnonzero(near & (components != component))
+            found += zip(differ[near].tolist(), reps[near].tolist(), components[near].tolist())
+        return sorted(found)
 
 
 def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each group (``list``, ``block``) that may be similar."""
-    last, sketches = None, None
-    for group, held, (rep, *row) in groups_of(batches, 2):
+def compare_sketches(batches: Iterator[pa.RecordBatch], all_pairs: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of each group (``list``, ``block``) that may be similar: all, or just enough to connect their components."""
+    last, sketches, root = None, None, {}
+
+    def find(x: int) -> int:
+        while (up := root.get(x, x)) != x:
+            root[x] = x = root.get(up, up)
+        return x
+
+    for group, held, (rep, size, component, sketch) in groups_of(batches, 2):
         if group != last:
-            last, sketches = group, HeldSketches(held)
-        if found := [(other, rep) for other in sketches.close(*row)]:
+            last, sketches, root = group, HeldSketches(held), {}
+        found = []
+        for _, other, theirs in sketches.close(size, component, sketch):
+            if all_pairs or find(theirs) != find(component):
+                root[find(theirs)] = find(component)
+                found.append((other, rep))
+        if found:
             yield link_batch(found)
 
 
@@ -233,12 +248,15 @@ def compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 break
 
 
-def may_be_similar(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Distinct pairs from comparing the ``held`` sets of each ``list`` and ``block`` with its others by their sketches."""
+def may_be_similar(rows: DataFrame, sets: DataFrame, all_pairs: bool = False) -> DataFrame:
+    """Distinct pairs from comparing the ``held`` sets of each ``list`` and ``block`` with its others by their sketches.
+
+    Without ``all_pairs`` a group returns no more pairs than it has components, which connect those that may be similar.
+    """
     full = rows.join(sets.select("rep", "n_shingles", "sketch"), "rep").select(
         "list", "block", "held", "rep", "n_shingles", "component", "sketch")
     return full.repartition("list", "block").sortWithinPartitions("list", "block", F.desc("held")).mapInArrow(
-        compare_sketches, "a bigint, b bigint").distinct()
+        lambda batches: compare_sketches(batches, all_pairs), "a bigint, b bigint").distinct()
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -265,6 +283,27 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         compare_sets, "a bigint, b bigint"), "set-links")
 
 
+def inverted_lists(sets: DataFrame, boundary: int) -> DataFrame:
+    """Owners (``rep``, ``n_shingles``) of each ``gram`` that several sets have among their rarest, one of them large."""
+    scanned = sets.where(F.col("n_shingles") >= boundary + 1 - spare(boundary + 1)).select(
+        "rep", "n_shingles", F.expr(f"slice(rarest, 1, int(n_shingles * {100 - PERCENT} div 100 + 1))").alias("rarest"))
+    shared = materialize(scanned.select("n_shingles", F.explode("rarest").alias("gram")).groupBy("gram").agg(
+        F.count("*").alias("n"), F.max("n_shingles").alias("most")).where(f"n > 1 and most > {boundary}").select("gram"),
+        "shared-grams")
+    held = sets.sparkSession.sparkContext.broadcast(key_filter(shared, F.col("gram")))
+
+    def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, owner = batch.column(2).flatten(), pa.compute.list_parent_indices(batch.column(2))
+            kept = pa.array(passing(grams.to_numpy(), held.value))
+            owner = owner.filter(kept)
+            yield pa.RecordBatch.from_arrays([grams.filter(kept), batch.column(0).take(owner), batch.column(1).take(owner)],
+                                             names=["gram", "rep", "n_shingles"])
+
+    owners = scanned.mapInArrow(leave_out, "gram bigint, rep bigint, n_shingles bigint")
+    return materialize(owners.join(shared, "gram"), "inverted-lists")
+
+
 def meet_first_owner(lists: DataFrame) -> DataFrame:
     """Each list's owners with one of them, the same in most lists they share, so that few pairs are compared."""
     first = lists.groupBy("gram").agg(F.min(F.struct(F.xxhash64("rep"), "rep", "n_shingles")).alias("first"))
@@ -278,8 +317,8 @@ def meet_first_owner(lists: DataFrame) -> DataFrame:
                         ).withColumn("component", F.col("rep"))
 
 
-def meet_other_components(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """In each list whose owners are not all connected yet, those outside its largest component with all owners."""
+def meet_other_components(lists: DataFrame, found: DataFrame, least: int) -> DataFrame:
+    """In each list of ``least`` owners or more whose owners are not all connected yet, those outside its largest component with all owners."""
     named = lists.join(found, lists["rep"] == found["node"], "left").select(
         "gram", "rep", "n_shingles", F.coalesce("component", "rep").alias("component"))
     parts = named.groupBy("gram", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("grams"),
@@ -289,7 +328,7 @@ def meet_other_components(lists: DataFrame, found: DataFrame) -> DataFrame:
     open_ = parts.groupBy("gram").agg(
         F.sum("n").alias("n"), F.max_by("component", largest).alias("largest"),
         (F.sum("grams") - F.max_by("grams", largest)).alias("outside"),
-        F.bit_xor("owners").alias("owners"), F.count("*").alias("parts")).where("parts > 1 and n > 2").groupBy(
+        F.bit_xor("owners").alias("owners"), F.count("*").alias("parts")).where(f"parts > 1 and n >= {least}").groupBy(
         "n", "owners").agg(F.min_by(F.struct("gram", "largest", "outside"), "gram").alias("list")).select(
         "list.gram", "list.largest", F.ceil(F.col("list.outside") / HELD).cast("bigint").alias("outer"),
         F.ceil(F.col("n") / BLOCK).cast("bigint").alias("inner"))
@@ -320,16 +359,15 @@ def link_similar(docs: DataFrame) -> DataFrame:
         F.first("rarest").alias("rarest"), F.first("sketch").alias("sketch")), "distinct-sets")
     boundary = choose_boundary(sets)
     links = materialize(link_small_sets(sets, boundary), "subset-links")
-    grams = sets.where(F.col("n_shingles") >= boundary + 1 - spare(boundary + 1)).select("rep", "n_shingles", F.explode(
-        F.expr(f"slice(rarest, 1, int(n_shingles * {100 - PERCENT} div 100 + 1))")).alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("n"), F.max("n_shingles").alias("most")).where(
-        f"n > 1 and most > {boundary}").select("gram")
-    lists = materialize(grams.join(shared, "gram"), "inverted-lists")
+    lists = inverted_lists(sets, boundary)
     links = links.union(similar_pairs(may_be_similar(meet_first_owner(lists), sets), docs))
     found = components(links)
-    more = similar_pairs(may_be_similar(meet_other_components(lists, found), sets), docs)
-    if not more.isEmpty():
-        found = components(links.union(more))
+    # Long lists are first joined by few pairs, so that few components are left when all pairs between them count.
+    for least, all_pairs in ((MANY, False), (3, True)):
+        more = similar_pairs(may_be_similar(meet_other_components(lists, found, least), sets, all_pairs), docs)
+        if not more.isEmpty():
+            links = links.union(more)
+            found = components(links)
     classes = sets.join(found, sets["rep"] == found["node"], "left").select(
         "name", F.coalesce("component", "rep").alias("component_id"))
     return described.join(classes, "name", "left").select(

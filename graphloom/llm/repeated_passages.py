@@ -157,7 +157,7 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Spans of words to remove: doc_id, text_hash, and ``spans`` of ``low`` to ``high`` (exclusive)."""
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    filter_ = docs.sparkSession.sparkContext.broadcast(key_filter(repeated_anchors(docs), F.col("anchor")))
+    filter_ = docs.sparkSession.sparkContext.broadcast(key_filter(materialize(repeated_anchors(docs), "repeated-anchors"), F.col("anchor")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def chosen(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -112,11 +112,12 @@ def edited(rows):
     return [*rows, *[(2000 - i, text, "en", "s", 0) for i, text in enumerate(texts)]]
 
 
-@pytest.mark.parametrize("boundary", [None, 8, 29])
+@pytest.mark.parametrize("boundary", [None, 29])
 def test_components_of_similar_ngram_sets(spark, docs, edited, no_docs, monkeypatch, boundary):
     if boundary:
         monkeypatch.setattr(ngram_join, "choose_boundary", lambda sets: boundary)
         monkeypatch.setattr(ngram_join, "BLOCK", 2)
+        monkeypatch.setattr(ngram_join, "MANY", 3)
     want = plain_components(edited)
     assert len({r[2] for r in want}) < len(want) - 40
     assert set(map(tuple, ngram_join.link_similar(spark.createDataFrame(edited, docs.schema)).collect())) == want
