@@ -290,7 +290,8 @@ def inverted_lists(sets: DataFrame, boundary: int) -> DataFrame:
     shared = materialize(scanned.select("n_shingles", F.explode("rarest").alias("gram")).groupBy("gram").agg(
         F.count("*").alias("n"), F.max("n_shingles").alias("most")).where(f"n > 1 and most > {boundary}").select("gram"),
         "shared-grams")
-    held = sets.sparkSession.sparkContext.broadcast(key_filter(shared, F.col("gram")))
+    bits = min(30, max(20, (16 * shared.count()).bit_length()))  # 16 a gram, up to 128 MB; with fewer, more rows pass
+    held = sets.sparkSession.sparkContext.broadcast(key_filter(shared, F.col("gram"), bits))
 
     def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
