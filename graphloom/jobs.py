@@ -25,6 +25,7 @@ from graphloom.operators import ingest, metrics, runs
 from graphloom.operators import sampling as smp
 from graphloom.operators import steplog as sl
 from graphloom.plans import attention as att
+from graphloom.plans import fullbatch as fb
 from graphloom.plans import training as tr
 from graphloom.plans.model import GatShape, ParamSet, params_frame
 from graphloom.plans.model import init_params as _init_params
@@ -631,6 +632,7 @@ def nearest_centroid_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAINED_RUN = 101        # the run train_gat trains from scratch
+FULL_BATCH_RUN = 109     # the run train_gat_full_batch trains
 LEARNING_TEST_SEED = 42  # weight seed of the same-label learning test
 
 
@@ -732,18 +734,44 @@ def train_gat_same_label(spark: SparkSession, data_dir: str, steps: int = 30, lr
     """Learning test: full-batch training on the same-label graph, then accuracy per split.
 
     2 layers, 2 heads of width 8, no dropout; every step uses all train
-    nodes with all their incoming edges (seed batches of 1024 are summed into
-    one full-batch gradient).
+    nodes with all their incoming edges.
     """
     g = _graph(spark, data_dir)
-    sl_edges = materialize(an.same_label_graph(g), "same-label-edges")
-    graph = gr.Graph(g.nodes, sl_edges).with_hubs()
+    graph = gr.Graph(g.nodes, materialize(an.same_label_graph(g), "same-label-edges"))
     shape = _shape_from_data(g.nodes, {"n_hidden": 8, "n_heads": 2, "n_layers": 2})
-    _, n_batches = tr.training_seeds(graph, 1024)
-    cfg = tr.TrainConfig(num_epochs=steps, lr=lr, batch_size=1024, fan_outs=None, batches_per_step=n_batches,
-                         negative_slope=0.2, seed=LEARNING_TEST_SEED)
-    state = tr.train(graph, tr.TrainState(_fresh_params(spark, shape, LEARNING_TEST_SEED), 0, []), cfg)
-    return _score_and_report(spark, graph, state.params, 0.2, "predictions_same_label")
+    _, _, log_probs = fb.train_full_batch(graph, _fresh_params(spark, shape, LEARNING_TEST_SEED), steps, lr, 0.2)
+    preds = write_table(att.predict(log_probs), table_path(spark, "predictions_same_label"))
+    return metrics.split_accuracy(preds, graph.nodes)
+
+
+def _checkpoint_at(t: Tables, run_id: int, step: int) -> tuple[dict, ParamSet]:
+    """Settings and parameters of a run's checkpoint at a given step."""
+    settings = runs.run_settings(t.run_config(), run_id)
+    rows = t.model_ckpt().where((F.col("run_id") == run_id) & (F.col("ckpt_step") == step)).collect()
+    sizes = {(r["layer"], r["name"]): (r["n_rows"], r["n_cols"]) for r in rows}
+    if (0, "w_src") not in sizes or (settings["n_layers"] - 1, "a_src") not in sizes:
+        raise ValueError(f"run {run_id} has no complete checkpoint at step {step}")
+    shape = GatShape(sizes[(0, "w_src")][0], settings["n_hidden"], settings["n_heads"], settings["n_layers"],
+                     sizes[(settings["n_layers"] - 1, "a_src")][1])
+    return settings, ParamSet.from_tensor_rows(shape, rows)
+
+
+def train_gat_full_batch(spark: SparkSession, data_dir: str, run_id: int = FULL_BATCH_RUN, steps: int = 30,
+                         lr: float = 0.05) -> DataFrame:
+    """Train a run's initial weights on the whole graph at once; one row per update, the start included.
+
+    Every update takes the exact gradient over all train nodes and all their neighbours, with the run's dropout.
+    Loss and accuracy are those of the weights after the update, without dropout.  Writes the final weights and optimizer
+    state as a complete checkpoint, and predictions for every node.
+    """
+    t = Tables(spark, data_dir)
+    settings, params = _checkpoint_at(t, run_id, 0)
+    drop = fb.Dropout(settings["feat_drop"], settings["attn_drop"], settings["hidden_drop"], settings["seed"])
+    params, log, log_probs = fb.train_full_batch(_graph(spark, data_dir), params, steps, lr, settings["negative_slope"],
+                                                 drop)
+    _write_checkpoint(spark, run_id, steps, params)
+    write_table(att.predict(log_probs), table_path(spark, f"predictions_run_{run_id}"))
+    return spark.createDataFrame(log, fb.REPORT)
 
 
 def resume_training(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:

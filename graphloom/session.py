@@ -55,9 +55,15 @@ def clear_scratch(spark: SparkSession) -> None:
 
     Call it once the results that were built on them are written or no longer needed.
     """
+    discard(spark, list(_scratch))
+
+
+def discard(spark: SparkSession, paths: list[str]) -> None:
+    """Delete intermediate tables of this process that nothing reads any more."""
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    while _scratch:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_scratch.pop())
+    for name in paths:
+        _scratch.remove(name)  # fails for a location that this process did not make up
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
         path.getFileSystem(conf).delete(path, True)
 
 

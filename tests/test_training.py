@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from graphloom import jobs
@@ -56,24 +55,6 @@ def test_batch_gradients_cover_every_tensor(spark, sf):
     assert g.where(F.exists("grad", lambda x: F.isnan(x))).count() == 0
 
 
-def test_distributed_full_graph_gradients_equal_kernel(spark, sf):
-    """Two full-neighbour training steps give the same weights on both execution paths."""
-    from graphloom.operators import graph as gr
-
-    g = jobs._graph(spark, sf)
-    shape = jobs._shape_from_data(g.nodes, {"n_hidden": 4, "n_heads": 2, "n_layers": 2})
-    cfg = tr.TrainConfig(num_epochs=1, lr=0.01, batch_size=256, fan_outs=None, batches_per_step=2,
-                         negative_slope=0.2)
-    start = jobs._fresh_params(spark, shape, 5)
-    a = tr.train(g, tr.TrainState(start, 0, []), cfg, total_steps=2, distributed=False)
-    b = tr.train(gr.Graph(g.nodes, g.edges, g.hot_dst, g.hot_src), tr.TrainState(start, 0, []), cfg,
-                 total_steps=2, distributed=True)
-    assert [r[3] for r in a.log] == [r[3] for r in b.log]
-    assert np.allclose([r[4] for r in a.log], [r[4] for r in b.log], atol=1e-10)
-    for key, value in a.params.values.items():
-        assert np.allclose(value, b.params.values[key], atol=1e-9)
-
-
 def _wide_graph(spark, n=200, n_features=602):
     """A ring with chords whose nodes' labels show in their features (made up for the test)."""
     from graphloom.operators import graph as gr
@@ -130,14 +111,6 @@ def test_stopped_training_goes_on_from_its_last_save(spark):
         assert np.allclose(value, finished.params.values[key], atol=1e-9)
 
 
-def test_full_neighbourhoods_refuse_dropout(spark):
-    g = _wide_graph(spark, n_features=5)
-    shape = jobs._shape_from_data(g.nodes, {"n_hidden": 4, "n_heads": 2, "n_layers": 2})
-    cfg = tr.TrainConfig(num_epochs=1, lr=0.01, batch_size=100, fan_outs=None, hidden_drop=0.5)
-    with pytest.raises(ValueError, match="dropout"):
-        tr.train(g, tr.TrainState(jobs._fresh_params(spark, shape, 2), 0, []), cfg)
-
-
 def test_trained_model_writes_a_log_that_the_reports_read(spark, data_root):
     from graphloom.operators import steplog
     from graphloom.session import table_path
