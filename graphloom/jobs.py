@@ -24,12 +24,14 @@ from graphloom.operators import graph as gr
 from graphloom.operators import ingest, metrics, runs
 from graphloom.operators import sampling as smp
 from graphloom.operators import steplog as sl
+from graphloom.operators.export import number_graph
 from graphloom.plans import attention as att
 from graphloom.plans import fullbatch as fb
 from graphloom.plans import training as tr
 from graphloom.plans.model import GatShape, ParamSet, params_frame
 from graphloom.plans.model import init_params as _init_params
 from graphloom.session import materialize, table_path, write_table
+from graphloom.sources import csv
 from graphloom.sources.tables import Tables
 
 SCORED_RUN = 103         # the run whose saved checkpoint the scoring jobs load
@@ -198,6 +200,23 @@ def nll_loss(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> Da
     return metrics.split_nll(att.infer_full(g, params, settings["negative_slope"]), g.nodes)
 
 
+def explain_errors(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN, k: int = 3) -> DataFrame:
+    """For every test node a saved model gets wrong, the ``k`` neighbours its prediction drew on most."""
+    t = Tables(spark, data_dir)
+    settings, params, _ = load_checkpoint(t, run_id)
+    slope, last = settings["negative_slope"], params.shape.n_layers - 1
+    g = _graph(spark, data_dir)
+    hidden = att.last_input(g, params, slope)
+    scored = att.layer_output(g, hidden, params, last, slope).select("node_id", arrays.argmax(
+        arrays.log_softmax(F.col("logits"))).alias("prediction"))
+    wrong = materialize(g.nodes.where("test_mask").select("node_id", "label").join(scored, "node_id").where(
+        "label != prediction"), "wrong-nodes")
+    found = att.heaviest_neighbours(g, hidden, params, slope, wrong, k)
+    labels = g.nodes.select(F.col("node_id").alias("src"), F.col("label").alias("src_label"))
+    return found.join(labels, "src").join(wrong, "node_id").select(
+        "node_id", "rank", "src", "weight", "src_label", "label", "prediction")
+
+
 # ---------------------------------------------------------------- one attention layer, stage by stage
 
 def _layer_inputs(spark, data_dir, run_id):
@@ -514,6 +533,11 @@ def seed_batches(spark: SparkSession, data_dir: str, batch_size: int = 1024) ->
     return _train_seeds(_nodes(Tables(spark, data_dir)), batch_size)
 
 
+def export_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the prepared graph's nodes and edges from 0 and write both tables; returns the edges."""
+    return number_graph(_graph(spark, data_dir), table_path(spark, "export/nodes"), table_path(spark, "export/edges"))[1]
+
+
 # ---------------------------------------------------------------- sampling and blocks
 
 def sample_neighbors(spark: SparkSession, data_dir: str, k: int = 25, seed: int = 42, epoch: int = 0) -> DataFrame:
@@ -719,15 +743,63 @@ def train_gat(spark: SparkSession, data_dir: str, run_id: int = TRAINED_RUN) ->
     Writes one log row per step, the final weights and optimizer state as a complete
     checkpoint, and predictions for every node.
     """
-    t = Tables(spark, data_dir)
-    settings = runs.run_settings(t.run_config(), run_id)
+    settings = runs.run_settings(Tables(spark, data_dir).run_config(), run_id)
     g = _graph(spark, data_dir)
-    shape = _shape_from_data(g.nodes, settings)
+    params, _ = _train_fresh(spark, g, settings, run_id)
+    return _score_and_report(spark, g, params, settings["negative_slope"], f"predictions_run_{run_id}")
+
+
+def _train_fresh(spark, graph: gr.Graph, settings: dict, run_id: int) -> tuple[ParamSet, DataFrame]:
+    """Train from fresh weights; writes the step log and the final checkpoint, returns the weights and the log."""
+    shape = _shape_from_data(graph.nodes, settings)
     start = tr.TrainState(_fresh_params(spark, shape, settings["seed"]), 0, [])
-    state = _train_saved(spark, g, start, _train_config(settings))
-    _write_log(spark, run_id, state.log)
+    state = _train_saved(spark, graph, start, _train_config(settings))
     _write_checkpoint(spark, run_id, state.step, state.params)
-    return _score_and_report(spark, g, state.params, settings["negative_slope"], f"predictions_run_{run_id}")
+    return state.params, _write_log(spark, run_id, state.log)
+
+
+def training_progress(spark: SparkSession, data_dir: str, run_id: int = TRAINED_RUN) -> DataFrame:
+    """Loss, batch accuracy and speed at every twentieth step of a run's training, which goes on from its saves if any."""
+    settings = runs.run_settings(Tables(spark, data_dir).run_config(), run_id)
+    nodes = _nodes(Tables(spark, data_dir))
+    if nodes.where("train_mask").isEmpty():
+        return spark.createDataFrame([], PROGRESS)
+    _, log = _train_fresh(spark, _graph(spark, data_dir), settings, run_id)
+    log = log.withColumn("run_id", F.lit(run_id).cast("long"))
+    seeds = log.select((F.col("epoch") + 1).alias("epoch_no"), "step", F.col("n_seeds").cast("long").alias("n_seeds"))
+    return sl.training_log(log).join(seeds, ["epoch_no", "step"]).select(
+        "epoch_no", "step", "n_seeds", "loss", "batch_acc", "seeds_per_sec")
+
+
+PROGRESS = "epoch_no int, step int, n_seeds long, loss double, batch_acc double, seeds_per_sec double"
+
+# Settings of a training run that has no row in the table of runs.
+DEFAULT_SETTINGS = {
+    "num_epochs": 10, "lr": 0.001, "batch_size": 1024, "batches_per_step": 3, "n_layers": 2, "n_heads": 4,
+    "n_hidden": 128, "fan_outs": (10, 25), "negative_slope": 0.2, "feat_drop": 0.0, "attn_drop": 0.0, "hidden_drop": 0.5,
+    "seed": 42}
+
+
+def train_from_csv(spark: SparkSession, node_csv: str, edge_csv: str, n_features: int = 602, run_id: int = 0,
+                   **settings) -> DataFrame:
+    """From a headerless node and edge file to a trained model; returns accuracy per split.
+
+    A line of ``node_csv`` is a node id, its features, its label and three split masks; one of ``edge_csv`` a source and a
+    destination.  A line with another field count fails the job; rows that break a validation rule are left out.  Each
+    file is scanned once.  ``settings`` change single ones of ``DEFAULT_SETTINGS``.  Writes the node and edge tables, a log
+    row per step, the final checkpoint and predictions for every node, all named by ``run_id``.
+    """
+    unknown = settings.keys() - DEFAULT_SETTINGS
+    if unknown:
+        raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
+    settings = DEFAULT_SETTINGS | settings
+    nodes = ingest.kept_nodes(ingest.node_checks(csv.read_node_csv(spark, node_csv, n_features), n_features))
+    graph = gr.build_graph(nodes, csv.read_edge_csv(spark, edge_csv), table_path(spark, f"csv_nodes_run_{run_id}"),
+                           table_path(spark, f"csv_edges_run_{run_id}"), validated=False)
+    params, _ = _train_fresh(spark, graph, settings, run_id)
+    preds = write_table(att.predict(fb.infer(graph, params, settings["negative_slope"])),
+                        table_path(spark, f"predictions_run_{run_id}"))
+    return metrics.split_accuracy(preds, graph.nodes)
 
 
 def train_gat_same_label(spark: SparkSession, data_dir: str, steps: int = 30, lr: float = 0.05) -> DataFrame:

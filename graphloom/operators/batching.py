@@ -2,9 +2,11 @@
 
 Numbering rows 0, 1, 2, ... in key order is the heart of batching.  A global
 ``row_number()`` window runs in a single task, so ``dense_ordinal`` instead
-range-partitions the rows, sorts each partition, numbers rows inside it and
-adds the partition's offset (a running sum over one count per partition - a
-table bounded by the partition count, broadcast to the numbering stage).
+range-partitions the rows, sorts each partition, numbers rows inside it,
+writes them and adds the partition's offset (a running sum over one count per
+partition - a table bounded by the partition count, broadcast to the numbering
+stage).  The rows are written first because a second evaluation could draw
+other range bounds and with them other numbers.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.session import materialize
+
 _LOCAL_BITS = (1 << 33) - 1  # lower bits of monotonically_increasing_id: row number inside a partition
 
 
@@ -24,8 +28,9 @@ def dense_ordinal(df: DataFrame, order: list[str], name: str = "ordinal",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    numbered = ranged.select("*", F.spark_partition_id().alias("_pid"),
-                             F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)).alias("_local"))
+    numbered = materialize(ranged.select(
+        "*", F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)).alias("_local")), "numbered")
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

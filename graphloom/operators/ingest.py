@@ -108,10 +108,10 @@ def _endpoint_flags(raw_edges: DataFrame, node_ids: DataFrame) -> DataFrame:
 
 
 def classify_edges(raw_edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every raw edge row with ``reason`` (null when kept)."""
+    """Every raw edge row, with whatever other columns it has, and ``reason`` (null when kept)."""
     flagged = _endpoint_flags(raw_edges, nodes)
     return flagged.select(
-        "src", "dst",
+        *raw_edges.columns,
         F.when(F.col("src").isNull() | F.col("dst").isNull(), F.lit("null_endpoint"))
         .when(F.col("src_ok").isNull() | F.col("dst_ok").isNull(), F.lit("unknown_endpoint"))
         .alias("reason"),

@@ -94,3 +94,31 @@ FROM kept k"""
 RAW_NODE_ROWS = "SELECT * FROM node_feats"
 RAW_EDGE_ROWS = "SELECT src_node_id AS src, dst_node_id AS dst FROM edge_list"
 REJECTED_EDGE_ROWS = GRAPH_PREFIX + "\nSELECT src, dst, reason FROM rejected_edges"
+
+NUMBERED_EDGES = GRAPH_PREFIX + """,
+numbered AS (SELECT node_id, row_number() OVER (ORDER BY node_id) - 1 AS ix FROM kept)
+SELECT row_number() OVER (ORDER BY d.ix, s.ix) - 1 AS edge_ix, s.ix AS src_ix, d.ix AS dst_ix
+FROM graph_edges e JOIN numbered s ON s.node_id = e.src JOIN numbered d ON d.node_id = e.dst"""
+
+# Each pair's updates one after the other: a pair ends without edges, with one new edge, or with those it started with.
+UPDATED_EDGES = GRAPH_PREFIX + """,
+updates AS (
+  SELECT src_node_id AS src, dst_node_id AS dst, removed,
+         row_number() OVER (PARTITION BY src_node_id, dst_node_id ORDER BY changed_at DESC, removed DESC) AS from_last
+  FROM edge_updates
+  WHERE src_node_id <> dst_node_id AND src_node_id IN (SELECT node_id FROM kept)
+    AND dst_node_id IN (SELECT node_id FROM kept)),
+pairs AS (SELECT src, dst, bool_or(removed) AS ever_removed, bool_or(removed) FILTER (WHERE from_last = 1) AS gone
+          FROM updates GROUP BY src, dst)
+SELECT src, dst, dup FROM graph_edges e
+WHERE NOT EXISTS (FROM pairs p WHERE p.src = e.src AND p.dst = e.dst AND p.ever_removed)
+UNION ALL
+SELECT src, dst, 0 FROM pairs p
+WHERE NOT gone AND (ever_removed OR NOT EXISTS (FROM graph_edges e WHERE p.src = e.src AND p.dst = e.dst))"""
+
+REJECTED_UPDATES = NODE_PREFIX + """
+SELECT CASE WHEN src_node_id IS NULL OR dst_node_id IS NULL THEN 'null_endpoint' ELSE 'unknown_endpoint' END AS reason,
+       count(*)::BIGINT AS n
+FROM edge_updates
+WHERE src_node_id IS NULL OR dst_node_id IS NULL OR src_node_id NOT IN (SELECT node_id FROM kept)
+   OR dst_node_id NOT IN (SELECT node_id FROM kept) GROUP BY 1"""

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.functions import arrays
@@ -229,14 +229,38 @@ def infer_full(graph: Graph, params: ParamSet, slope: float, checkpoint: bool =
     never grows beyond one layer and every node's state is computed once per
     layer.
     """
+    last = params.shape.n_layers - 1
+    out = layer_output(graph, last_input(graph, params, slope, checkpoint), params, last, slope, checkpoint)
+    return out.select("node_id", arrays.log_softmax(F.col("logits")).alias("log_probs"))
+
+
+def last_input(graph: Graph, params: ParamSet, slope: float, checkpoint: bool = True) -> DataFrame:
+    """(node_id, h): what the output layer reads, after all layers below it."""
     hidden = graph.nodes.select("node_id", F.col("features").alias("h"))
-    for layer in range(params.shape.n_layers):
+    for layer in range(params.shape.n_layers - 1):
         out = layer_output(graph, hidden, params, layer, slope, checkpoint)
-        if layer < params.shape.n_layers - 1:
-            hidden = materialize(out, f"hidden-{layer}") if checkpoint else out
-        else:
-            return out.select("node_id", arrays.log_softmax(F.col("logits")).alias("log_probs"))
-    raise AssertionError("unreachable")
+        hidden = materialize(out, f"hidden-{layer}") if checkpoint else out
+    return hidden
+
+
+def heaviest_neighbours(graph: Graph, hidden: DataFrame, params: ParamSet, slope: float, of: DataFrame,
+                        k: int = 3) -> DataFrame:
+    """(node_id, rank, src, weight): the ``k`` sources each node of ``of`` (``node_id``) attends to most in the output layer.
+
+    A source's weight is its attention summed over parallel edges and averaged over the heads; ties go to the lower id.
+    Only edges into the asked nodes are scored, and each task cuts its part of a node's sources to ``k`` before they meet.
+    """
+    shape, last = params.shape, params.shape.n_layers - 1
+    proj = materialize(project_nodes(hidden, params.layer(last), shape.n_heads, shape.width(last), keep_zd=False),
+                       "proj-last")
+    edges = graph.edges.join(of.select(F.col("node_id").alias("dst")), "dst", "left_semi")
+    asked = Graph(graph.nodes, edges, graph.hot_dst, graph.hot_src, graph.n_salts)
+    attention = edge_attention(asked, softmax_weights(asked, edge_logits(asked, proj, slope), shape.n_heads), shape.n_heads)
+    mean = sum(F.col("alpha")[h] for h in range(shape.n_heads)) / F.lit(float(shape.n_heads))
+    weights = attention.groupBy(F.col("dst").alias("node_id"), "src").agg(F.sum(mean).alias("weight"))
+    order = Window.partitionBy("node_id").orderBy(F.desc("weight"), "src")
+    return weights.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "node_id", "rank", "src", "weight")
 
 
 def predict(log_probs: DataFrame) -> DataFrame:

@@ -126,3 +126,12 @@ SELECT names.split, coalesce(n, 0)::BIGINT AS n, loss FROM names LEFT JOIN per U
 CONFUSION_COUNTS = PREFIX + """
 SELECT s.split, s.label, p.prediction, count(*)::BIGINT AS n
 FROM splits s JOIN scored p USING (node_id) GROUP BY s.split, s.label, p.prediction"""
+
+ERROR_NEIGHBOURS = PREFIX + """,
+wrong AS (SELECT k.node_id, k.label, p.prediction FROM kept k JOIN scored p USING (node_id)
+          WHERE k.test_mask AND p.prediction <> k.label),
+pair_weights AS (SELECT dst AS node_id, src, sum(attention) / (SELECT count(DISTINCT head) FROM soft1) AS weight
+            FROM soft1 WHERE dst IN (SELECT node_id FROM wrong) GROUP BY dst, src),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY weight DESC, src) AS rank FROM pair_weights)
+SELECT r.node_id, r.rank::INTEGER AS rank, r.src, r.weight, k.label AS src_label, w.label, w.prediction
+FROM ranked r JOIN wrong w USING (node_id) JOIN kept k ON k.node_id = r.src WHERE r.rank <= 3"""

@@ -35,6 +35,7 @@ from graphloom.plans.model import GatShape, ParamSet
 from graphloom.session import discard, materialize, scratch_path, write_table
 
 EDGES_PER_BLOCK = 1 << 17
+BLOCK_BYTES = 128 << 20  # of the values that an edge block's nodes may send it; wide models get smaller blocks
 TRAIN = 1  # bit of the train split in ``splits``
 ROW = "node_id bigint, block int, blocks array<int>, label int, splits int, vec array<double>"
 FIELDS = ["node_id", "block", "blocks", "label", "splits", "vec"]
@@ -247,15 +248,21 @@ def pack_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(packed, pa.binary())], names=["block", "edges"])
 
 
-def cut_graph(graph: Graph, classes: int) -> tuple[DataFrame, DataFrame]:
+def edges_per_block(shape: GatShape) -> int:
+    sent = 8 * shape.n_heads * (4 + 2 * max(shape.width(layer) for layer in range(shape.n_layers)))
+    return max(1, min(EDGES_PER_BLOCK, BLOCK_BYTES // sent))
+
+
+def cut_graph(graph: Graph, shape: GatShape) -> tuple[DataFrame, DataFrame]:
     """Edge blocks (``block``, ``edges``) and node rows, both written out."""
     nodes = graph.nodes
     worst = nodes.where("train_mask").agg(F.max("label")).first()[0]
-    if worst is not None and worst >= classes:
-        raise ValueError(f"train label {worst} is above the model's {classes} classes")
-    n_blocks = max(1, -(-graph.edges.count() // EDGES_PER_BLOCK))
+    if worst is not None and worst >= shape.n_classes:
+        raise ValueError(f"train label {worst} is above the model's {shape.n_classes} classes")
+    size = edges_per_block(shape)
+    n_blocks = max(1, -(-graph.edges.count() // size))
     # A node with more than half a block of incoming edges spreads them over several blocks.
-    hubs = graph.edges.groupBy("dst").agg(F.ceil(2 * F.count("*") / EDGES_PER_BLOCK).alias("parts")).where("parts > 1")
+    hubs = graph.edges.groupBy("dst").agg(F.ceil(2 * F.count("*") / size).alias("parts")).where("parts > 1")
     part = F.coalesce(F.expr("pmod(xxhash64(src, dup), parts)"), F.lit(0))
     edges = materialize(graph.edges.join(hubs, "dst", "left").select(
         F.pmod(F.xxhash64("dst", part), F.lit(n_blocks)).cast("int").alias("block"), "src", "dst",
@@ -357,7 +364,7 @@ class FullBatch:
 
     @classmethod
     def of(cls, graph: Graph, shape: GatShape) -> "FullBatch":
-        blocks, nodes = cut_graph(graph, shape.n_classes)
+        blocks, nodes = cut_graph(graph, shape)
         return cls(shape, blocks, nodes, nodes.where(F.col("splits").bitwiseAND(TRAIN) > 0).count())
 
     def forward(self, params: ParamSet, slope: float, drop: Dropout = Dropout(), step: int = 0) -> tuple[DataFrame, list[str]]:
@@ -399,6 +406,12 @@ class FullBatch:
             self.shape.tensor_shape(r["layer"], NAMES[r["name"]])) for r in rows}
 
 
+def infer(graph: Graph, params: ParamSet, slope: float) -> DataFrame:
+    """(node_id, log_probs) of every node over all its incoming edges, without dropout; suits wide models."""
+    plan = FullBatch.of(graph, params.shape)
+    return plan.log_probs(plan.forward(params, slope)[0]).select("node_id", "log_probs")
+
+
 REPORT = "step int, loss double, val_acc double, test_acc double"
 
 

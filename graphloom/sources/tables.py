@@ -31,6 +31,13 @@ RAW_EDGE_SCHEMA = T.StructType([
     T.StructField("dst_node_id", T.LongType()),
 ])
 
+EDGE_UPDATES_SCHEMA = T.StructType([
+    *RAW_EDGE_SCHEMA.fields,
+    T.StructField("removed", T.BooleanType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 RUN_CONFIG_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("num_epochs", T.IntegerType()),

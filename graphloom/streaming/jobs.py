@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphloom.operators import edge_updates as eu
+from graphloom.operators import graph as gr
 from graphloom.operators import ingest
 from graphloom.operators import steplog as sl
 from graphloom.session import table_path, write_table
-from graphloom.sources.tables import EVAL_REPORTS_SCHEMA, RAW_EDGE_SCHEMA, STEP_LOG_SCHEMA, Tables
-from graphloom.streaming.runner import (bucket_versions, read_buckets, read_latest, run_available, write_buckets,
-                                        write_version)
+from graphloom.sources.tables import (EDGE_UPDATES_SCHEMA, EVAL_REPORTS_SCHEMA, RAW_EDGE_SCHEMA, STEP_LOG_SCHEMA,
+                                      Tables)
+from graphloom.streaming.runner import (bucket_versions, is_written, read_buckets, read_latest, run_available,
+                                        write_buckets, write_version)
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
@@ -70,6 +73,47 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_OUT).parquet(f"{root}/quarantine").select("src", "dst", "reason")
 
 
+GRAPH_EDGES = T.StructType([*EDGE_OUT.fields, T.StructField("dup", T.IntegerType())])
+CHANGES = T.StructType([*EDGE_OUT.fields, T.StructField("last_added", T.TimestampType()),
+                        T.StructField("last_removed", T.TimestampType())])
+
+
+def current_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The edge table kept below ``root`` with all changes that have arrived so far."""
+    edges = spark.read.schema(GRAPH_EDGES).parquet(f"{root}/start")
+    return eu.apply_changes(edges, eu.merge_changes(spark.read.schema(CHANGES).parquet(f"{root}/changes")))
+
+
+def stream_edge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the prepared graph's edges current while additions and removals stream in; returns the edges (src, dst, dup).
+
+    A trigger writes the latest change of each pair it touches, and nothing of the graph itself; ``current_edges`` merges
+    them with the edges the stream started from.  No update is too late, and repeated ones change nothing.  Updates
+    whose endpoint is null or no valid node are quarantined with their reason.  Folders are named by batch, so a batch that
+    is replayed after a stop replaces what it wrote before.  When the input is consumed, the merged table is written.
+    """
+    t = Tables(spark, data_dir)
+    root = stream_root(spark, "edge_updates", t.path("edge_updates"))
+    if not is_written(spark, f"{root}/start"):  # later runs go on from the same nodes and edges
+        graph = gr.build_graph(ingest.kept_nodes(ingest.node_checks(t.raw_nodes(), t.n_features)), t.raw_edges(),
+                               f"{root}/nodes", f"{root}/start", find_hubs=False, validated=False)
+        nodes = graph.nodes
+    else:
+        nodes = spark.read.parquet(f"{root}/nodes")
+    nodes = nodes.select("node_id")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        updates = batch.withColumnsRenamed({"src_node_id": "src", "dst_node_id": "dst"})
+        classified = ingest.classify_edges(updates, nodes).cache()
+        write_table(eu.latest_changes(classified.where("reason is null")), f"{root}/changes/batch={batch_id:012d}")
+        write_table(classified.where("reason is not null"), f"{root}/quarantine/batch={batch_id:012d}")
+        classified.unpersist()
+
+    run_available(_read_stream(spark, EDGE_UPDATES_SCHEMA, t.path("edge_updates")).writeStream.foreachBatch(sink),
+                  f"{root}/_checkpoint")
+    return write_table(current_edges(spark, root), f"{root}/edges")
+
+
 STEP_OUT = T.StructType([f for f in STEP_LOG_SCHEMA.fields if f.name != "received_at"])
 
 TRAINING_LOG_OUT = T.StructType([

@@ -13,6 +13,12 @@ def run_available(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` completely."""
+    jvm, folder, fs = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+
+
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's complete result as version ``batch_id`` (a replay overwrites it)."""
     df.write.mode("overwrite").parquet(f"{root}/v={batch_id:012d}")

@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ("node_feats", "edge_list", "run_config", "model_ckpt", "step_log", "worker_grads", "eval_reports")
+TABLES = ("node_feats", "edge_list", "run_config", "model_ckpt", "step_log", "worker_grads", "eval_reports",
+          "edge_updates")
 
 
 def duck(data_dir: str, sql: str):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from graphloom import jobs
@@ -122,3 +123,30 @@ def test_trained_model_writes_a_log_that_the_reports_read(spark, data_root):
     assert n == steps.select("epoch", "step").distinct().count() >= 10
     assert steplog.training_log(steps).count() == 10  # the first step of each epoch
     assert steplog.throughput_summary(steps).first()["n_steps"] == n
+
+
+def test_training_from_csv_files(spark, sf, tmp_path):
+    """24 features and a small model; a line with a missing field fails the job."""
+    from graphloom.session import table_path
+
+    t = Tables(spark, sf)
+    for name, table in (("nodes", t.raw_nodes()), ("edges", t.raw_edges())):
+        table.write.option("nullValue", "").option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false").csv(
+            f"{tmp_path}/{name}")
+    found = jobs.train_from_csv(spark, f"{tmp_path}/nodes", f"{tmp_path}/edges", 24, run_id=7, n_hidden=8, num_epochs=40,
+                                lr=0.02, fan_outs=(5, 5))
+    rows = {r["split"]: r for r in found.collect()}
+    assert [rows[s]["n"] for s in rows] == [jobs.split_nodes(spark, sf).where(F.col("split") == s).count() for s in rows]
+    labels = jobs.gather_labels(spark, sf).where("split = 'test'").groupBy("label").count()
+    assert rows["test"]["accuracy"] > labels.agg(F.max("count") / F.sum("count")).first()[0]
+    assert spark.read.parquet(table_path(spark, "csv_nodes_run_7")).where("size(features) != 24").isEmpty()
+    (tmp_path / "bad.csv").write_text("1,2\n3\n")
+    with pytest.raises(Exception, match="malformed line"):
+        jobs.train_from_csv(spark, f"{tmp_path}/nodes", f"{tmp_path}/bad.csv", 24)
+
+
+def test_progress_of_our_own_training(spark, data_root):
+    found = jobs.training_progress(spark, f"{data_root}/sf0.001").orderBy("epoch_no").collect()
+    assert [(r["epoch_no"], r["step"]) for r in found] == [(k, 0) for k in range(1, 11)]
+    for r in found:
+        assert r["loss"] >= 0 and r["seeds_per_sec"] is None and abs(r["batch_acc"] * r["n_seeds"] % 1) < 1e-9
