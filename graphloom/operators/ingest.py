@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.operators import skew
 from graphloom.sources.tables import MASK_COLUMNS
 
 NODE_COLUMNS = ["node_id", "features", "label", *MASK_COLUMNS]
@@ -95,16 +96,19 @@ def rejected_node_rows(raw: DataFrame, checks: DataFrame) -> DataFrame:
 def _endpoint_flags(raw_edges: DataFrame, node_ids: DataFrame) -> DataFrame:
     """Raw edges with ``src_ok`` / ``dst_ok``: the endpoint names a kept node.
 
-    Two left outer joins against the id list (one per endpoint).  A hub that is
-    the endpoint of a large share of edges lands in one join partition; adaptive
-    execution splits such skewed partitions, because each join feeds an operator
-    keyed differently.
+    Two left outer joins against the id list (one per endpoint), in which hubs
+    are split.
     """
-    ids = node_ids.select("node_id").withColumn("ok", F.lit(True))
-    with_src = raw_edges.join(
-        ids.withColumnRenamed("node_id", "src").withColumnRenamed("ok", "src_ok"), "src", "left")
-    return with_src.join(
-        ids.withColumnRenamed("node_id", "dst").withColumnRenamed("ok", "dst_ok"), "dst", "left")
+    hubs, flagged = skew.heavy_hitters(raw_edges, ["src", "dst"]), raw_edges
+    for end in ("src", "dst"):
+        flagged = join_endpoint(flagged, node_ids.select("node_id", F.lit(True).alias(f"{end}_ok")), end, hubs, "left")
+    return flagged
+
+
+def join_endpoint(edges: DataFrame, nodes: DataFrame, end: str, hubs: skew.HotKeys, how: str) -> DataFrame:
+    """Join ``nodes`` to the ``src`` or ``dst`` of edges; no task gets all edges of a hub."""
+    other = "dst" if end == "src" else "src"
+    return skew.salted_join(edges, nodes, end, "node_id", hubs.values[end], hubs.n_salts, by=[other], how=how)
 
 
 def classify_edges(raw_edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -120,11 +124,11 @@ def classify_edges(raw_edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def kept_edges(raw_edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges whose endpoints are both kept nodes; every kept row stays (parallel edges, loops)."""
-    ids = nodes.select("node_id")
-    return (raw_edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-            .join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi")
-            .join(ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
-            .select("src", "dst"))
+    edges = raw_edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    hubs = skew.heavy_hitters(edges, ["src", "dst"])
+    for end in ("src", "dst"):
+        edges = join_endpoint(edges, nodes.select("node_id"), end, hubs, "left_semi")
+    return edges.select("src", "dst")
 
 
 def rejected_edges(raw_edges: DataFrame, nodes: DataFrame) -> DataFrame:

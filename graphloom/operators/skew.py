@@ -12,6 +12,8 @@ the plan is bounded by ``max_hot`` whatever the data size.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,32 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, min_count: int, max_ho
     return [r[0] for r in rows]
 
 
+ROWS_PER_SALT = 2_000_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Frequent values per column, and into how many parts each is to be split."""
+
+    values: dict[str, list]
+    n_salts: int = 16
+
+
+def heavy_hitters(df: DataFrame, columns: list[str], share: float = 0.002, min_count: int = 1000,
+                  tracked: int = 8192) -> HotKeys:
+    """Values that hold at least ``share`` of the rows of ``df``, by one frequent-items sketch a column.
+
+    The sketch has a fixed size and takes one pass without a shuffle of rows; it may add a value that is a little
+    rarer, but misses none.  There are at most ``1 / share`` of them, whatever the data size.
+    """
+    most = int(1 / share)
+    row = df.agg(F.count(F.lit(1)), *[F.expr(f"approx_top_k({c}, {most}, {tracked})") for c in columns]).first()
+    least = max(min_count, share * row[0])
+    hot = {c: [x for x in found or [] if x["item"] is not None and x["count"] >= least] for c, found in zip(columns, row[1:])}
+    largest = max((x["count"] for found in hot.values() for x in found), default=0)
+    return HotKeys({c: [x["item"] for x in found] for c, found in hot.items()}, max(16, -(-largest // ROWS_PER_SALT)))
+
+
 def salt_large(df: DataFrame, key: str, hot: list, n_salts: int, by: list[str]) -> DataFrame:
     """Add the sub-key column to the large side: a hash of ``by`` for hot keys, else 0."""
     if not hot:

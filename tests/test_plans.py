@@ -64,3 +64,26 @@ def test_scans_read_only_needed_columns(spark, sf):
 def test_no_cartesian_products(spark, sf, name):
     p = plan(getattr(jobs, name)(spark, sf))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+@pytest.mark.parametrize("end", ["src", "dst"])
+def test_validation_splits_the_edges_of_a_hub(spark, end):
+    """A made-up hub with half of all edges is spread over tasks without help from adaptive execution."""
+    from graphloom.operators import ingest, skew
+
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        edges = spark.range(40_000).select(F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias(end),
+                                           F.col("id").alias("dst" if end == "src" else "src"))
+        hubs = skew.heavy_hitters(edges, ["src", "dst"])
+        assert hubs.values == {end: [1], "dst" if end == "src" else "src": []}
+        joined = ingest.join_endpoint(edges, spark.range(40_000).toDF("node_id"), end, hubs, "left_semi")
+        assert joined.count() == 40_000
+        tasks = joined.where(f"{end} = 1").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert tasks < 12_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
