@@ -24,6 +24,16 @@ def pieces(batch: pa.RecordBatch, column: int, max_bytes: int) -> Iterator[pa.Re
         yield batch.slice(first)
 
 
+def with_own_names(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stage`` makes of ``docs``, which it must return with the same columns.
+
+    It sees columns other than ``doc_id``, ``text`` and ``n_chars`` under names that no operator adds, so a document's own
+    values always come through.
+    """
+    names = [c if c in ("doc_id", "text", "n_chars") else f"own{i}" for i, c in enumerate(docs.columns)]
+    return stage(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def map_texts(df: DataFrame, text: str, fn: Callable[[pa.Array], dict[str, pa.Array]], schema: str,
               keep: list[str], max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Columns ``keep`` plus what ``fn`` makes of the texts, row by row.

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.batches import map_texts
+from graphloom.llm.batches import map_texts, with_own_names
 from graphloom.llm.fm_index import FMIndex
 from graphloom.llm.words import PUNCTUATION, split_words
+from graphloom.session import materialize
 
 SPANS = "n_words bigint, n_hit bigint, spans array<struct<first:bigint,last:bigint>>, item_ids array<string>"
 
@@ -36,9 +37,11 @@ class Passages:
         rows = padded[start[:, None] + np.arange(width)] * (np.arange(width) < length[:, None])
         self.rows, passage = np.unique(rows, axis=0, return_inverse=True)
         self.lengths = (self.rows > 0).sum(axis=1)
-        pairs = np.unique(np.stack([passage.reshape(-1), item], axis=1), axis=0)
+        # Items that share an id count as one.
+        self.ids, named = np.unique(np.array(items.column("item_id").cast(pa.string()).fill_null("").to_pylist(), object),
+                                    return_inverse=True)
+        pairs = np.unique(np.stack([passage.reshape(-1), named[item]], axis=1), axis=0)
         self.item, self.first = pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(len(self.rows) + 1))
-        self.ids = np.array(items.column("item_id").cast(pa.string()).fill_null("").to_pylist(), object)
 
     def encode(self, hashes: np.ndarray) -> np.ndarray:
         """Vocabulary codes from 1; 0 for words that no item holds."""
@@ -99,25 +102,35 @@ def find_in_shard(texts: pa.Array, passages: Passages, sample: int = 8) -> dict[
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], width: int = 13,
-                  block_bytes: int = 32 << 20) -> DataFrame:
+                  block_bytes: int = 8 << 20) -> DataFrame:
     """Per document: columns ``keep``, ``n_words``, ``n_hit`` (words inside occurrences), merged ``spans``
     of words ``first`` to ``last`` (exclusive) and the sorted ``item_ids`` found.
 
     Words are lower-cased ASCII letters, digits and any other non-ASCII characters.
     A null or empty text has no words and no hits; null or wordless items are
-    never found; repeated items are reported once each by id, a null id as an
+    never found; items that share an id are reported once, a null id as an
     empty string.  Benchmarks above ``block_bytes`` are searched block by block,
-    each pass adding its spans, so tasks never hold more than one block.
+    each pass adding its spans to the same document row, so tasks never hold more
+    than one block and results do not depend on its size.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-size // block_bytes) or 1
+    rows_of = docs
+    if n_blocks > 1:  # each row gets a number, written down so that all passes agree on it
+        rows_of = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("own"), "text"),
+                              "numbered-documents")
     parts = []
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block) if n_blocks > 1 else items
         passages = docs.sparkSession.sparkContext.broadcast(Passages(rows.toArrow(), width))
-        parts.append(map_texts(docs, "text", lambda texts, p=passages: find_in_shard(texts, p.value), SPANS, keep))
-    return parts[0] if n_blocks == 1 else merge_blocks(parts, keep)
+        parts.append(map_texts(rows_of, "text", lambda texts, p=passages: find_in_shard(texts, p.value), SPANS,
+                               keep if n_blocks == 1 else ["row"]))
+    if n_blocks == 1:
+        return parts[0]
+    kept = [c for c in keep if c not in parts[0].columns[1:]]
+    return rows_of.select("row", "own").join(merge_blocks(parts, ["row"]), "row").select(
+        *[f"own.{c}" for c in kept], *parts[0].columns[1:])
 
 
 def merge_blocks(parts: list[DataFrame], keep: list[str]) -> DataFrame:
@@ -155,5 +168,4 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without those that are contaminated by a benchmark; the others stay unchanged."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = find_passages(docs, benchmark, docs.columns)
-    return found.where(f"not ({CONTAMINATED})").select(*docs.columns)
+    return with_own_names(docs, lambda rows: find_passages(rows, benchmark, rows.columns).where(f"not ({CONTAMINATED})"))

@@ -74,7 +74,8 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
 
     A text is template if it is on two different pages and either on more than the square root of the number of
     pages with its slot, or in a slot whose texts are on two pages each on average, as where layouts or languages
-    differ.  Every page of the host is counted.
+    differ.  In the part of the pages that holds most of their own text, where articles may share paragraphs, it
+    must be on nine tenths of five pages or more.  Every page of the host is counted.
     """
     blocks = pages.where("host != '' and html is not null").select("host", "html").mapInArrow(
         count_blocks, "host string, path string, text bigint, chars bigint, page bigint").distinct()
@@ -83,7 +84,13 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         F.max(F.expr("if(text is null, n, 0)")).alias("pages"), F.count("text").alias("different"),
         F.sum(F.expr("if(text is null, 0, n)")).alias("all"), F.sum(F.expr("if(n = 1, chars, 0)")).alias("own"),
         F.collect_list(F.expr("if(text is not null and n > 1, struct(text, n), null)")).alias("repeated")).where("pages > 1")
-    fixed = F.expr("transform(filter(repeated, x -> x.n * x.n > pages or 2 * different <= all), x -> x.text)")
+    # The article's part is the element around the largest slot, unless that is the page itself.
+    largest = found.groupBy("host").agg(F.max_by("path", F.struct(F.col("own") / F.col("pages"), "path")).alias("main"))
+    around = "regexp_replace(main, '\\n[^\\n]*$', '')"
+    found = found.join(largest, "host").withColumn("article", F.expr(
+        f"path = main or (size(split({around}, '\\n')) > 3 and startswith(path, concat({around}, '\\n')))"))
+    fixed = F.expr("""transform(filter(repeated, x -> if(article, pages >= 5 and 10 * x.n >= 9 * pages,
+        x.n * x.n > pages or 2 * different <= all)), x -> x.text)""")
     slot = F.struct("path", fixed.alias("fixed"), (F.col("own") / F.col("pages")).alias("own"))
     return found.groupBy("host").agg(F.to_json(F.collect_list(slot)).alias("wrapper"))
 

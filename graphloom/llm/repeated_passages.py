@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.batches import map_texts, pieces
+from graphloom.llm.batches import map_texts, pieces, with_own_names
 from graphloom.llm.fm_index import FMIndex
 from graphloom.llm.key_filter import key_filter, passing
 from graphloom.llm.near_duplicates import grouped
@@ -237,7 +237,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without repeated passages; those of which nothing is left go."""
+    """Documents without repeated passages; those of which nothing is left go.  Other columns stay as they are."""
+    return with_own_names(docs, leave_out_repeats)
+
+
+def leave_out_repeats(docs: DataFrame) -> DataFrame:
     rest = cut_texts(docs, [c for c in docs.columns if c != "text"], with_text=True)
     rest = rest.where("n_removed < n_words or n_words = 0")
     if "n_chars" in docs.columns:

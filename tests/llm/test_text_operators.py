@@ -69,12 +69,22 @@ def test_benchmark_passages(spark, docs, rows, no_docs):
     found = decontaminate.find_passages(docs, benchmark, ["doc_id"])
     assert collected(found.drop("spans")) == sorted(want, key=str)
     assert found.where("n_hit != aggregate(spans, 0L, (n, s) -> n + s.last - s.first)").isEmpty()
-    blocks = decontaminate.find_passages(docs.distinct(), benchmark, ["doc_id"], block_bytes=200)
-    assert collected(blocks) == collected(found.distinct())
+    # Repeated documents and items that share an id give the same results in any number of blocks.
+    benchmark = benchmark.union(benchmark.selectExpr("item_id + 1", "text"))
+    results = [collected(decontaminate.find_passages(docs, benchmark, ["doc_id", "lang"], block_bytes=n)) for n in (10**6, 200)]
+    assert results[0] == results[1] and len(results[0]) == len(rows)
     assert decontaminate.find_passages(no_docs, benchmark, ["doc_id"]).isEmpty()
     assert decontaminate.find_passages(docs, benchmark.limit(0), ["doc_id"]).where("n_hit > 0").isEmpty()
 
 
+def test_stages_leave_other_columns_alone(spark, docs, rows, sf):
+    named = docs.selectExpr("*", "doc_id * 2 as n_words", "doc_id * 3 as _id", "'x' as spans")
+    for stage in (decontaminate.drop_contaminated, repeated_passages.remove_repeats):
+        kept = stage(spark, named, sf)
+        assert kept.columns == named.columns and kept.count() > len(rows) / 2
+        assert kept.where("n_words != doc_id * 2 or _id != doc_id * 3 or spans != 'x'").isEmpty()
+
+
 def test_packed_pieces_cover_every_token(docs, rows, no_docs, tokenizer):
     pieces = packing.pack_documents(docs.distinct(), capacity=256).toPandas()
     want = {r[0]: np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2], "<u4") for r in rows}
@@ -283,6 +293,19 @@ def test_template_is_learned_from_all_different_pages(spark):
                      "Item 3 costs a lot of money, 3.", "Item 4 costs a lot of money, 4.", *["Not found"] * 20]
 
 
+def test_articles_keep_what_they_share(spark):
+    # Made-up pages: two versions of one article among others, and a sentence that a third of all articles hold.
+    page = "<html><body><div><ul><li>Menu</ul></div><div><article>{0}</article></div></body></html>"
+    shared = "<p>Both versions begin with this paragraph.<p>And they go on with this one."
+    articles = [f"{shared}<p>Closing number {i} of the article, in other words." for i in (1, 2)]
+    articles += [f"<p>Article {i} is about the number {i} and nothing else." + "<p>Seen before." * (i % 3 == 0)
+                 for i in range(12)]
+    found = extracted(spark, [page.format(x) for x in articles])
+    assert all(text.startswith("Both versions begin with this paragraph. And they go on") for text in found[:2])
+    assert [text.endswith("Seen before.") for text in found[2:]] == [i % 3 == 0 for i in range(12)]
+    assert not any("Menu" in text for text in found)
+
+
 def test_trees_align_in_order():
     a, b = (page_tree.parse_page(x) for x in ("<div><h1>x</h1><ul></ul></div>", "<div><p>y</p><h1>z</h1></div>"))
     size, pairs = page_tree.match_trees(a, b)
