@@ -18,7 +18,6 @@ them to tasks inside a UDF closure; ``check_shipping_size`` enforces a bound.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -178,7 +177,3 @@ def check_shipping_size(params: ParamSet) -> None:
     n = sum(a.size for a in params.values.values()) * 8 * 3
     if n > MAX_SHIPPED_BYTES:
         raise ValueError(f"model too large to ship with tasks: {n} bytes")
-
-
-def glorot_bound(rows: int, cols: int) -> float:
-    return math.sqrt(6.0 / (rows + cols))

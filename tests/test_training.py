@@ -45,7 +45,7 @@ def test_resume_returns_checkpoint_when_done(spark, sf):
 def test_training_steps_continue_from_checkpoint(spark, sf):
     log = jobs.train_epoch(spark, sf).orderBy("global_step").collect()
     _, _, s = jobs.load_checkpoint(Tables(spark, sf), 103)
-    assert log[0]["global_step"] > s - 10 and all(np.isfinite(r["loss"]) for r in log)
+    assert log[0]["global_step"] == s + 1 and all(np.isfinite(r["loss"]) for r in log)
     assert [r["global_step"] for r in log] == list(range(log[0]["global_step"], log[0]["global_step"] + len(log)))
 
 
