@@ -5,12 +5,15 @@ runs of eight words, so equal windows meet under one anchor and neighbouring win
 share theirs.  Anchors that occur once are dropped.  The slices of text around the others are brought together by
 anchor; each shard of slices gets an FM-index, and backward search finds the stretches of every
 slice that occur twice or more.
+
+An anchor with ``FREQUENT`` places or more, as a line in very many documents gives, would fill one task.  Its
+windows travel one by one under a hash of all their words: equal ones still meet, and the others spread over all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +31,20 @@ WINDOW = 35
 GRAM = 8
 LONGEST = 64  # windows in a slice
 SHARD_WORDS = 1 << 18
+FREQUENT = 1 << 13
+ROWS = 1 << 16  # slices in an Arrow batch
 TO_SPACE = bytes(32 if c in WHITE_SPACE else c for c in range(256))
 
 
-def slices(texts: pa.Array) -> dict[str, np.ndarray]:
+def slices(texts: pa.Array, frequent: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """Runs of windows that share an anchor: text, first word in it, number of windows, anchor,
-    places of the anchor, and the bytes from the first to the last word."""
+    places of the anchor, the bytes from the first to the last word, and the group in which equal windows meet.
+
+    The group is the anchor.  Where the filter ``frequent`` holds that, each window is a run of its own, and its group is
+    a hash of its words."""
     words = split_words(texts)
-    grams = window_hashes(words.hashes(), GRAM)
+    hashes = words.hashes()
+    grams = window_hashes(hashes, GRAM)
     least, span = grams, 1
     while span * 2 <= WINDOW - GRAM + 1:
         least, span = np.minimum(least[:-span], least[span:]), span * 2
@@ -47,10 +56,12 @@ def slices(texts: pa.Array) -> dict[str, np.ndarray]:
     whole = np.flatnonzero(place[:len(least)] + WINDOW <= sizes[doc[:len(least)]])
     if not len(whole):
         none = np.zeros(0, np.int64)
-        return {"doc": none, "first": none, "n": none, "anchor": none, "places": none, "data": words.data, "from": none,
-                "to": none}
+        return {"doc": none, "first": none, "n": none, "anchor": none, "group": none, "places": none, "data": words.data,
+                "from": none, "to": none}
     new = np.ones(len(whole), bool)
     new[1:] = (least[whole[1:]] != least[whole[:-1]]) | (whole[1:] != whole[:-1] + 1) | (doc[whole[1:]] != doc[whole[:-1]])
+    if frequent is not None:
+        new |= passing(least[whole], frequent)
     run = np.flatnonzero(new)
     length = np.diff(np.append(run, len(whole)))
     parts = -(-length // LONGEST)  # a long run, as repetitive text gives, is cut
@@ -62,12 +73,16 @@ def slices(texts: pa.Array) -> dict[str, np.ndarray]:
     places = here[last + 1] - here[start]
     for k in range(1, WINDOW - GRAM + 1):
         places += grams[last + k] == anchor
-    return {"doc": doc[start], "first": place[start], "n": n, "anchor": anchor.view(np.int64), "places": places,
-            "data": words.data, "from": words.start[start], "to": words.end[last + WINDOW - 1]}
+    group = anchor
+    if frequent is not None:
+        group = np.where(passing(anchor, frequent), window_hashes(hashes, WINDOW)[start], anchor)
+    return {"doc": doc[start], "first": place[start], "n": n, "anchor": anchor.view(np.int64),
+            "group": group.view(np.int64), "places": places, "data": words.data, "from": words.start[start],
+            "to": words.end[last + WINDOW - 1]}
 
 
 def repeated_anchors(docs: DataFrame) -> DataFrame:
-    """Anchors with two places or more in the corpus."""
+    """Anchors with two places or more in the corpus, and their number of places ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in pieces(batch, 0, 8 << 20)):
@@ -77,7 +92,7 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(n)], names=["anchor", "n"])
 
     return docs.select("text").mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(
-        F.sum("n").alias("n")).where("n > 1").select("anchor")
+        F.sum("n").alias("n")).where("n > 1")
 
 
 def repeated_stretches(texts: pa.Array, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +145,7 @@ def repeated_stretches(texts: pa.Array, times: np.ndarray) -> tuple[np.ndarray,
 
 
 def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches of the slices of each shard, a run of whole anchor groups."""
+    """Repeated stretches of the slices of each shard, a run of whole groups."""
 
     def search(groups: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(groups).combine_chunks()
@@ -140,8 +155,8 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
         name = hash_spans(np.frombuffer(raw.buffers()[2] or b"", np.uint8), offsets[:-1], offsets[1:]).view(np.int64)
         return pa.RecordBatch.from_arrays(
-            [table.column("anchor").combine_chunks().take(pa.array(row)), pa.array(name[row]), pa.array(first),
-             pa.array(last)], names=["anchor", "name", "low", "high"])
+            [table.column("part").combine_chunks().take(pa.array(row)), pa.array(name[row]), pa.array(first),
+             pa.array(last)], names=["part", "name", "low", "high"])
 
     held, size = [], 0
     for group in grouped(batches, 1):
@@ -154,43 +169,62 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield search(held)
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """Spans of words to remove: doc_id, text_hash, and ``spans`` of ``low`` to ``high`` (exclusive)."""
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    filter_ = docs.sparkSession.sparkContext.broadcast(key_filter(repeated_anchors(docs), F.col("anchor")))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+def choose_slices(docs: DataFrame) -> Callable[[pa.Array], dict[str, np.ndarray]]:
+    """What tasks call to get the slices of texts that may repeat, with ``name``, a hash of their bytes."""
+    anchors = materialize(repeated_anchors(docs), "anchors")
+    share = docs.sparkSession.sparkContext.broadcast
+    repeated = share(key_filter(anchors, F.col("anchor")))
+    frequent = share(key_filter(anchors.where(F.col("n") >= FREQUENT), F.col("anchor")))
 
     def chosen(texts: pa.Array) -> dict[str, np.ndarray]:
-        found = slices(texts)
-        rows = np.flatnonzero(passing(found["anchor"], filter_.value))
-        return {k: v if k == "data" else v[rows] for k, v in found.items()}
+        found = slices(texts, frequent.value)
+        rows = np.flatnonzero(passing(found["anchor"], repeated.value))
+        found = {k: v if k == "data" else v[rows] for k, v in found.items()}
+        found["data"] = np.frombuffer(found["data"].tobytes().translate(TO_SPACE), np.uint8)
+        found["name"] = hash_spans(found["data"], found["from"], found["to"]).view(np.int64)
+        return found
+
+    return chosen
+
+
+def distinct_slices(docs: DataFrame, chosen: Callable[[pa.Array], dict[str, np.ndarray]]) -> DataFrame:
+    """(part, slice, n): each different slice once with its number of places, rows of a group side by side."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in pieces(batch, 0, 8 << 20)):
             found = chosen(part.column(0))
-            raw = found["data"].tobytes().translate(TO_SPACE)
-            name = hash_spans(np.frombuffer(raw, np.uint8), found["from"], found["to"])
-            _, at, n = np.unique(name, return_index=True, return_counts=True)  # copies in a batch travel once
-            cut = [raw[a:b] for a, b in zip(found["from"][at].tolist(), found["to"][at].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(found["anchor"][at]), pa.array(cut, pa.binary()), pa.array(n)],
-                                             names=["anchor", "slice", "n"])
+            raw = found["data"].tobytes()
+            _, at, n = np.unique(found["name"], return_index=True, return_counts=True)  # copies in a batch travel once
+            for k in range(0, len(at), ROWS):
+                rows = at[k:k + ROWS]
+                cut = [raw[a:b] for a, b in zip(found["from"][rows].tolist(), found["to"][rows].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found["group"][rows]), pa.array(cut, pa.binary()), pa.array(n[k:k + ROWS])],
+                    names=["part", "slice", "n"])
+
+    parts = docs.select("text").mapInArrow(contents, "part bigint, slice binary, n bigint").repartition("part")
+    return parts.groupBy("part", "slice").agg(F.sum("n").alias("n")).sortWithinPartitions("part")
+
+
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """Spans of words to remove: doc_id, text_hash, and ``spans`` of ``low`` to ``high`` (exclusive)."""
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    chosen = choose_slices(docs)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in pieces(batch, 2, 8 << 20)):
             found = chosen(part.column(2))
-            data = np.frombuffer(found["data"].tobytes().translate(TO_SPACE), np.uint8)
-            name, doc = hash_spans(data, found["from"], found["to"]).view(np.int64), pa.array(found["doc"])
+            doc = pa.array(found["doc"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found["anchor"]), pa.array(name), part.column(0).take(doc), part.column(1).take(doc),
-                 pa.array(found["first"])], names=["anchor", "name", "doc_id", "text_hash", "first"])
+                [pa.array(found["group"]), pa.array(found["name"]), part.column(0).take(doc), part.column(1).take(doc),
+                 pa.array(found["first"])], names=["part", "name", "doc_id", "text_hash", "first"])
 
-    parts = docs.select("text").mapInArrow(contents, "anchor bigint, slice binary, n bigint").repartition("anchor")
-    distinct = parts.groupBy("anchor", "slice").agg(F.sum("n").alias("n")).sortWithinPartitions("anchor")
-    stretches = materialize(distinct.mapInArrow(search_shards, "anchor bigint, name bigint, low bigint, high bigint"),
-                            "stretches")
+    stretches = materialize(distinct_slices(docs, chosen).mapInArrow(
+        search_shards, "part bigint, name bigint, low bigint, high bigint"), "stretches")
     places = docs.mapInArrow(occurrences,
-                             f"anchor bigint, name bigint, doc_id {id_type}, text_hash bigint, first bigint")
-    spans = places.join(stretches, ["anchor", "name"]).select(
+                             f"part bigint, name bigint, doc_id {id_type}, text_hash bigint, first bigint")
+    spans = places.join(stretches, ["part", "name"]).select(
         "doc_id", "text_hash", F.expr("struct(first + low as low, first + high as high)").alias("span"))
     return spans.groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans"))
 

@@ -197,7 +197,9 @@ def test_only_texts_with_common_rare_shingles_are_compared(spark):
     assert {tuple(sorted(r)) for r in near_duplicates.link_members(placed, shingles).collect()} == {(0, 60)}
 
 
-def test_repeated_passages(docs, rows, no_docs):
+@pytest.mark.parametrize("frequent", [1 << 13, 3])
+def test_repeated_passages(docs, rows, no_docs, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)  # also with windows that travel one by one
     words = [split(r[1]) for r in rows]
     count = Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))
     want = []
@@ -210,6 +212,17 @@ def test_repeated_passages(docs, rows, no_docs):
     assert repeated_passages.cut_texts(no_docs, ["doc_id"], with_text=False).isEmpty()
 
 
+def test_a_line_in_many_documents_fills_no_group(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 50)
+    line = " ".join(f"license{k}" for k in range(40))
+    docs = spark.createDataFrame([(i, " ".join([*(f"a{i}.{k}" for k in range(40)), line, *(f"z{i}.{k}" for k in range(40))]))
+                                  for i in range(400)], "doc_id long, text string").repartition(4)
+    groups = repeated_passages.distinct_slices(docs, repeated_passages.choose_slices(docs)).groupBy("part").count()
+    assert groups.agg({"count": "max"}).first()[0] < 50
+    found = repeated_passages.cut_texts(docs, ["doc_id"], with_text=False)
+    assert {(r["n_words"], r["n_removed"]) for r in found.collect()} == {(120, 40)}
+
+
 def test_quality_statistics(docs, rows, no_docs):
     want = []
     for doc_id, text, *_ in rows:
