@@ -10,6 +10,7 @@ them, so lost or repeated tasks leave no trace in the result.
 from __future__ import annotations
 
 import itertools
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -143,9 +144,15 @@ def read_documents(files: DataFrame, folder: str, id_type: str = "bigint") -> Da
         read, f"doc_id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
+def file_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system; one without a scheme lies where Spark itself writes it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return full.replace("file:/", "file:///", 1) if re.match("file:/(?!/)", full) else full
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and list every document as the files hold it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    folder = scratch_path(spark, "tokens")
-    folder = folder if ":" in folder else f"file://{folder}"
+    folder = file_uri(spark, scratch_path(spark, "tokens"))
     return read_documents(write_tokens(docs, folder), folder, docs.schema["doc_id"].dataType.simpleString())

@@ -323,3 +323,16 @@ def test_trees_align_in_order():
     a, b = (page_tree.parse_page(x) for x in ("<div><h1>x</h1><ul></ul></div>", "<div><p>y</p><h1>z</h1></div>"))
     size, pairs = page_tree.match_trees(a, b)
     assert size == 3 and [x.tag for x, _ in pairs] == ["", "div", "h1"]
+
+
+def test_token_folder_without_a_scheme_lies_in_the_default_file_system(spark):
+    assert token_files.file_uri(spark, "/shared/tokens") == "file:///shared/tokens"
+    assert token_files.file_uri(spark, "file:///shared/tokens") == "file:///shared/tokens"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://all/")
+    conf.set("fs.viewfs.mounttable.all.link./shared", "file:///tmp")
+    try:
+        assert token_files.file_uri(spark, "/shared/tokens") == "viewfs://all/shared/tokens"
+    finally:
+        conf.set("fs.defaultFS", before)
