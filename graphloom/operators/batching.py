@@ -19,18 +19,22 @@ from graphloom.session import materialize
 _LOCAL_BITS = (1 << 33) - 1  # lower bits of monotonically_increasing_id: row number inside a partition
 
 
+def range_numbered(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Write ``df`` in ascending ``order`` with its range partition ``_pid`` and each row's place ``_local`` there."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return materialize(ranged.select(
+        "*", F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)).alias("_local")), "numbered")
+
+
 def dense_ordinal(df: DataFrame, order: list[str], name: str = "ordinal",
                   partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 0-based position of each row in ascending ``order``.
 
     Rows equal in ``order`` get consecutive numbers in an unspecified order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    numbered = materialize(ranged.select(
-        "*", F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)).alias("_local")), "numbered")
+    numbered = range_numbered(df, order, partitions)
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
@@ -42,14 +46,16 @@ def ordinal_within(df: DataFrame, group: str, order: list[str], name: str = "num
                    few_groups: bool = False) -> DataFrame:
     """Add ``name`` = 0-based position of each row within its ``group``, by ``order``.
 
-    One global ordinal over (group, order) minus the group's first ordinal;
-    groups may be arbitrarily large without landing in one task.  With
-    ``few_groups`` (their number does not grow with the data) the first
-    ordinals are broadcast, so the rows are not shuffled by group.
+    Rows are range-partitioned by (group, order), so a large group lies in many partitions.  Each such slice gets its
+    own offset, and rows meet their offset by slice: no task receives a whole group.  With ``few_groups`` (their number
+    does not grow with the data) the offsets are broadcast, so the rows are not shuffled again.
     """
-    ranked = dense_ordinal(df, [group, *order], "_g")
-    starts = ranked.groupBy(group).agg(F.min("_g").alias("_start"))
-    return ranked.join(F.broadcast(starts) if few_groups else starts, group).withColumn(name, (F.col("_g") - F.col("_start")).cast("long")).drop("_g", "_start")
+    numbered = range_numbered(df, [group, *order])
+    slices = numbered.groupBy("_pid", group).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = slices.select("_pid", group, (F.coalesce(F.sum("_n").over(w), F.lit(0)) - F.col("_first")).alias("_shift"))
+    joined = numbered.join(F.broadcast(shifts) if few_groups else shifts, ["_pid", group])
+    return joined.withColumn(name, (F.col("_local") + F.col("_shift")).cast("long")).drop("_pid", "_local", "_shift")
 
 
 def shard_batches(df: DataFrame, shard_key: str, order: list[str], num_shards: int = 3,

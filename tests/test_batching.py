@@ -126,3 +126,54 @@ def test_init_params_bounds(spark, sf):
 
 def test_duckdb_sample_bound(sf):
     assert duck(sf, "SELECT count(*) FROM edge_list")[0][0] > 0
+
+
+def test_two_hop_sizes_of_many_batches(spark):
+    """More batches than one word of bits holds, parallel edges, and a hub on both ends split into sub-keys."""
+    import random
+
+    from graphloom.operators import sampling
+    from graphloom.operators.graph import Graph
+
+    draw = random.Random(3)
+    pairs = [(draw.randrange(200), draw.randrange(200)) for _ in range(300)]
+    pairs += [(0, i) for i in range(0, 200, 40)] + [(i, 0) for i in range(100)] + pairs[:20]
+    seeds = [(i // 2, i) for i in range(150)]
+    into = {}
+    for src, dst in pairs:
+        into.setdefault(dst, set()).add(src)
+    want = set()
+    for batch in range(75):
+        own = {node for b, node in seeds if b == batch}
+        one = own.union(*(into.get(node, set()) for node in own))
+        two = one.union(*(into.get(node, set()) for node in one))
+        want.add((batch, len(own), len(one), len(two)))
+    graph = Graph(nodes=None, edges=spark.createDataFrame(pairs, "src long, dst long"), hot_dst=[0], n_salts=4)
+    found = sampling.two_hop_sizes(graph, spark.createDataFrame(seeds, "batch_id long, node_id long"))
+    assert found.columns == ["batch_id", "n_seeds", "n_one_hop", "n_two_hop"]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
+def test_a_large_group_is_numbered_in_many_tasks(spark):
+    """Numbers have no gaps, and no shuffle puts a whole group into one task."""
+    import re
+
+    from graphloom.operators import batching as bt
+
+    rows = spark.range(5000).select(F.when(F.col("id") % 50 == 0, F.col("id") % 7).otherwise(9).alias("g"), "id")
+    numbered = bt.ordinal_within(rows, "g", ["id"])
+    seen = {}
+    for r in sorted(numbered.collect(), key=lambda r: (r["g"], r["id"])):
+        assert r["number"] == seen.get(r["g"], 0)
+        seen[r["g"]] = r["number"] + 1
+    assert sum(seen.values()) == 5000
+    slices = bt.range_numbered(rows, ["g", "id"]).where("g = 9").groupBy("_pid").count()
+    assert slices.count() > 3
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = bt.ordinal_within(rows, "g", ["id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("_pid" in k and re.search(r"\bg#", k) for k in keys)
