@@ -25,6 +25,7 @@ from graphloom.operators import ingest, metrics, runs
 from graphloom.operators import sampling as smp
 from graphloom.operators import steplog as sl
 from graphloom.operators.export import number_graph
+from graphloom.operators.replay import replay_adam
 from graphloom.plans import attention as att
 from graphloom.plans import fullbatch as fb
 from graphloom.plans import training as tr
@@ -369,32 +370,19 @@ def adam_step(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> D
 def replay_worker_updates(spark: SparkSession, data_dir: str, run_id: int = SCORED_RUN) -> DataFrame:
     """Restart a run from its last complete checkpoint by replaying every logged worker gradient.
 
-    Each step's state is written before the next step reads it; the final
-    state is saved as a complete checkpoint.
+    All steps run in one pass over the gradients; the final state is saved as a complete checkpoint.
     """
     t = Tables(spark, data_dir)
     settings = runs.run_settings(t.run_config(), run_id)
     latest = ck.latest_complete_checkpoint(t.model_ckpt(), t.run_config()).where(F.col("run_id") == run_id).first()
     if latest is None:
         raise ValueError(f"run {run_id} has no complete checkpoint")
-    s = latest["ckpt_step"]
-    grads_all = ck.average_gradients(t.worker_grads().where((F.col("run_id") == run_id) & (F.col("step") > s)))
-    grads_all = materialize(grads_all, "replay-grads")
-    steps = sorted(r[0] for r in grads_all.select("step").distinct().collect())
-    if steps != list(range(s + 1, s + 1 + len(steps))):
-        raise ValueError(f"gradient steps of run {run_id} after {s} are not consecutive: {steps}")
-    state = ck.latest_tensors(t.model_ckpt(), t.run_config()).where(F.col("run_id") == run_id).select(
-        "run_id", "layer", "name", "n_rows", "n_cols", "value", "adam_m", "adam_v")
-    out = state.withColumn("step", F.lit(s).cast("long"))
-    for step in steps:
-        out = materialize(ck.adam_update(state, grads_all.where(F.col("step") == step), step, settings["lr"]),
-                          f"replay-{step}")
-        state = out
-    cols = ["run_id", "step", "layer", "name", "n_rows", "n_cols", "value", "adam_m", "adam_v"]
-    final = out.select(*cols)
-    ckpt = final.select("run_id", F.col("step").alias("ckpt_step"), "layer", "name", "n_rows", "n_cols",
-                        "value", "adam_m", "adam_v", F.current_timestamp().alias("saved_at"))
-    last = steps[-1] if steps else s
+    saved = latest["ckpt_step"]
+    grads = t.worker_grads().where((F.col("run_id") == run_id) & (F.col("step") > saved))
+    last = grads.agg(F.max("step")).first()[0] or saved
+    state = ck.latest_tensors(t.model_ckpt(), t.run_config()).where(F.col("run_id") == run_id)
+    final = materialize(replay_adam(state, grads, saved, last, settings["lr"]), "replayed")
+    ckpt = final.withColumnRenamed("step", "ckpt_step").withColumn("saved_at", F.current_timestamp())
     write_table(ckpt, table_path(spark, f"checkpoints/run_id={run_id}/ckpt_step={last}"))
     return final
 
