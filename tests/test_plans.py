@@ -87,3 +87,17 @@ def test_validation_splits_the_edges_of_a_hub(spark, end):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_edges_are_prepared_in_tasks_of_bounded_row_count(spark, monkeypatch):
+    """Few bytes an edge must not put millions of edges into one task, and counting equal edges needs no second shuffle."""
+    from graphloom.operators import graph, ingest, skew
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    ids = spark.range(4000).toDF("node_id")
+    edges = spark.range(40_000).select((F.col("id") * 7 % 4000).alias("src"), (F.col("id") * 11 % 4000).alias("dst"))
+    kept = ingest.kept_edges(edges, ids, keep_salt=True)
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 2500
+    prepared = graph.prepared_edges(kept, ids)
+    assert prepared.where("dup = 9").count() == 3996 and prepared.count() == 40_000 - 40 + 4000  # 4 loops, 10 times each
