@@ -178,3 +178,21 @@ def test_far_apart_logits_fall_back_to_exact_softmax(spark):
     assert shape.n_layers == 2
     for i, n in enumerate(nd.node_id.values):
         assert np.allclose(got[n], want[i], atol=1e-9)
+
+
+def test_wide_vectors_are_sent_per_node_and_not_per_edge(spark):
+    """Made-up dense graph with a hub: each destination gets a few partial sums, which add up to the plain join's messages."""
+    from graphloom.plans.cells import attention_sums, count_parts
+
+    nodes = spark.range(200).select(
+        F.col("id").alias("node_id"), F.array(F.sin("id"), F.cos("id")).alias("features"), F.lit(0).alias("label"),
+        *[F.lit(False).alias(f"{s}_mask") for s in gr.SPLITS])
+    raw = spark.range(20_000).select((F.col("id") % 199).alias("src"), F.when(F.col("id") % 3 == 0, 7).otherwise(
+        F.col("id") * F.col("id") % 197).alias("dst"))
+    g = gr.build_graph(nodes, raw)
+    proj = att.project_nodes(g.nodes.select("node_id", F.col("features").alias("h")), golden_params().layer(0), 2, 2).cache()
+    sums = attention_sums(g, proj, [5.0, 5.0], 2, 2, 0.2)
+    assert sums.count() <= 200 * count_parts(g, 6) < g.edges.count() / 5
+    got = {r["node_id"]: r["msg"] for r in att.shifted_messages(g, proj, 2, 2, 0.2).collect()}
+    plain = att.aggregate_messages(g, att.softmax_weights(g, att.edge_logits(g, proj, 0.2), 2), proj, 2, 2).collect()
+    assert len(got) == len(plain) == 200 and all(np.allclose(got[r["node_id"]], r["msg"], atol=1e-12) for r in plain)
