@@ -154,6 +154,22 @@ def test_two_hop_sizes_of_many_batches(spark):
     assert sorted(tuple(r) for r in found.collect()) == sorted(want)
 
 
+def test_sketches_hold_no_row_per_node(spark):
+    """Sizes from 20 to 400,000 nodes in more than 64 batches; what is shuffled depends on registers, not on nodes."""
+    from graphloom.operators import sampling
+
+    sizes = {0: 400_000, 3: 90_000, 40: 20, 63: 5_000, 70: 30_000}
+    rows = spark.range(400_000).select("id", F.explode(F.array(*[F.struct(
+        F.lit(b // 64).cast("long").alias("word"), F.when(F.col("id") < n, F.lit(1).cast("long")).alias("hit"),
+        F.lit(b % 64).alias("bit")) for b, n in sizes.items()])).alias("x")).where("x.hit = 1").select(
+        F.col("id").alias("node_id"), "x.word", F.expr("shiftleft(1L, x.bit)").alias("bits"))
+    found = {r["batch_id"]: r["n"] for r in sampling.sketch_sizes(rows.union(rows), "n", 14).collect()}
+    assert found.keys() == sizes.keys()
+    assert all(abs(found[b] - n) <= 0.04 * n for b, n in sizes.items())
+    plan = sampling.sketch_sizes(rows, "n", 14)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(register" in plan and "hashpartitioning(node_id" not in plan
+
+
 def test_a_large_group_is_numbered_in_many_tasks(spark):
     """Numbers have no gaps, and no shuffle puts a whole group into one task."""
     import re
