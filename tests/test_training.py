@@ -98,6 +98,53 @@ def test_cut_batches_give_the_same_weights(spark, monkeypatch):
         assert np.allclose(value, cut.params.values[key], atol=1e-9)
 
 
+def _sampled_inputs(spark):
+    g = _wide_graph(spark, n_features=5)
+    shape = jobs._shape_from_data(g.nodes, {"n_hidden": 4, "n_heads": 2, "n_layers": 2})
+    cfg = tr.TrainConfig(num_epochs=1, lr=0.01, batch_size=16, fan_outs=(2, 3), batches_per_step=2)
+    seeds, n_batches = tr.training_seeds(g, cfg.batch_size)
+    return tr.epoch_inputs(g, seeds, 2, cfg, 0, n_batches), jobs._fresh_params(spark, shape, 3)
+
+
+def test_sampled_scores_equal_those_of_each_batch_alone(spark):
+    """Layers that run once for all batches give what the training kernel gives for every batch's own blocks."""
+    from graphloom.plans.kernels import BatchModel
+
+    inputs, params = _sampled_inputs(spark)
+    found = {(r["batch_id"], r["node_id"]): r["log_probs"] for r in tr.forward_sampled(inputs, params, 0.2).collect()}
+    want = {}
+    for _, packed in tr.packed_steps(inputs):
+        rows = packed.toArrow().combine_chunks().to_batches()[0]
+        for i, batch_id in enumerate(rows.column("batch_id").to_pylist()):
+            ids, h0, blocks, is_seed, _ = tr._unpack(rows, i, 2)
+            seeds = np.flatnonzero(is_seed)
+            scores = BatchModel(params.values, 2, 2, [4, 3], 0.2).forward(h0, blocks, seeds)
+            want |= {(batch_id, int(n)): s for n, s in zip(ids[seeds], scores)}
+    assert len(found) == 150 and found.keys() == want.keys()
+    assert all(np.allclose(found[k], want[k], atol=1e-9) for k in want)
+
+
+def test_epochs_are_packed_in_parts(spark, monkeypatch):
+    """Gradients do not depend on how many steps are packed at a time, and earlier parts do not stay on disk."""
+    from graphloom import session
+
+    inputs, params = _sampled_inputs(spark)
+
+    def gradients():
+        return {(r["batch_id"], r["layer"], r["name"]): r["grad"] for r in tr.epoch_gradients(inputs, params).collect()}
+
+    at_once = gradients()
+    monkeypatch.setattr(tr, "PACKED_BYTES", 1)
+    parts = gradients()
+    assert len(parts) == 10 * 12 and parts.keys() == at_once.keys()
+    assert all(np.allclose(parts[k], at_once[k], atol=1e-12) for k in parts)
+    before, steps = len(session._scratch), []
+    for some, packed in tr.packed_steps(inputs, 1):
+        steps += some
+        assert len(some) == 1 and packed.count() == 2 and len(session._scratch) == before + 1
+    assert steps == [1, 2, 3, 4] and len(session._scratch) == before
+
+
 def test_stopped_training_goes_on_from_its_last_save(spark):
     g = _wide_graph(spark, n_features=5)
     shape = jobs._shape_from_data(g.nodes, {"n_hidden": 4, "n_heads": 2, "n_layers": 2})
