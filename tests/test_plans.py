@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,24 @@ def test_edges_are_prepared_in_tasks_of_bounded_row_count(spark, monkeypatch):
     assert sum(sizes) == 40_000 and max(sizes) < 2500
     prepared = graph.prepared_edges(kept, ids)
     assert prepared.where("dup = 9").count() == 3996 and prepared.count() == 40_000 - 40 + 4000  # 4 loops, 10 times each
+
+
+def test_joins_of_many_edges_deal_them_by_row_count(spark, monkeypatch):
+    """Both ends are joined in tasks of bounded row count: in validation, and where node values meet a large graph."""
+    from graphloom.operators import graph, ingest, skew
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ids = spark.range(4000).toDF("node_id")
+        edges = spark.range(40_000).select((F.col("id") * 7 % 4000).alias("src"), (F.col("id") * 11 % 4000).alias("dst"))
+        values = ids.select("node_id", F.array(F.lit(1.0)).alias("el"), F.array(F.lit(2.0)).alias("er"))
+        large = graph.Graph(ids, edges.withColumn("dup", F.lit(0)), n_edges=40_000)
+        for joined in (ingest.kept_edges(edges, ids), att.edge_logits(large, values, 0.2)):
+            p = plan(joined)
+            for end in ("src", "dst"):
+                assert set(re.findall(rf"hashpartitioning\({end}#\d+L, (\d+)\)", p)) == {"40"}
+            assert joined.count() == 40_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
