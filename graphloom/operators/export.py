@@ -23,6 +23,6 @@ def number_graph(graph: Graph, nodes_path: str, edges_path: str) -> tuple[DataFr
     edges = graph.edges
     for end, other, hubs in (("src", "dst", graph.hot_src), ("dst", "src", graph.hot_dst)):
         edges = skew.salted_join(edges, nodes.select("node_id", F.col("node_ix").alias(f"{end}_ix")), end, "node_id", hubs,
-                                 graph.n_salts, by=[other, "dup"])
+                                 graph.n_salts, by=[other, "dup"], partitions=graph.join_tasks)
     numbered = dense_ordinal(edges.select("src_ix", "dst_ix", "dup"), ["dst_ix", "src_ix", "dup"], "edge_ix")
     return nodes, write_table(numbered.select("edge_ix", "src_ix", "dst_ix"), edges_path)
