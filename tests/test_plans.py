@@ -123,3 +123,15 @@ def test_joins_of_many_edges_deal_them_by_row_count(spark, monkeypatch):
             assert joined.count() == 40_000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_edges_dealt_to_tasks_are_numbered_where_they_lie(spark):
+    """Numbering parallel edges after validation moves no edge; edges from elsewhere are spread first."""
+    from graphloom.operators import graph, ingest
+
+    ids = spark.range(40).toDF("node_id")
+    edges = spark.range(400).select((F.col("id") % 40).alias("src"), (F.col("id") % 20).alias("dst"))
+    for kept, spread in ((ingest.kept_edges(edges, ids, keep_salt=True), False), (edges, True)):
+        numbered = graph.number_parallel_edges(kept)
+        assert bool(re.search(r"hashpartitioning\([^)]*_chunk", plan(numbered))) == spread
+        assert sorted(r["dup"] for r in numbered.where("src = 7").collect()) == list(range(10))
