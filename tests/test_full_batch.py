@@ -99,3 +99,15 @@ def test_saved_run_is_trained_and_written(spark, data_root):
     saved = spark.read.parquet(table_path(spark, f"checkpoints/run_id={jobs.FULL_BATCH_RUN}/ckpt_step=4"))
     assert saved.count() == 12 and saved.where("adam_m is null").isEmpty()
     assert spark.read.parquet(table_path(spark, f"predictions_run_{jobs.FULL_BATCH_RUN}")).count() > 0
+
+
+def test_a_node_with_many_edges_belongs_to_few_blocks(spark, monkeypatch):
+    nodes = spark.range(200).select(
+        F.col("id").alias("node_id"), F.array_repeat(F.lit(1.0), 5).alias("features"), F.lit(0).alias("label"),
+        F.lit(True).alias("train_mask"), F.lit(False).alias("val_mask"), F.lit(False).alias("test_mask"))
+    edges = spark.range(200 * 50).select((F.col("id") % 200).alias("src"), F.expr("(id * 7 + id div 200) % 200").alias("dst"),
+                                         F.lit(0).alias("dup"))
+    monkeypatch.setattr(fb, "EDGES_PER_BLOCK", 100)
+    plan = fb.FullBatch.of(gr.Graph(nodes, edges), SHAPE)
+    assert plan.n_blocks == 100
+    assert plan.nodes.agg(F.max(F.size("blocks"))).first()[0] <= 20  # one row and one column of ten blocks
